@@ -1,0 +1,93 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+One document can own a tenth of a catalog, so a join on the document key sends
+that tenth to one task. ``balanced_join`` counts rows per key with a map-side
+partial aggregation, takes the hottest keys (a bounded list), and spreads each hot
+key over several salted sub-keys: rows of the big side get one salt each, and the
+matching row of the unique side is copied once per salt. Cold keys join as usual.
+Adaptive execution's skew-join split stays on as a second line of defence.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+# Rows one task should handle for a single key before the key is spread.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+# Hottest keys that get spread; the list is collected and broadcast, so it is capped.
+DEFAULT_MAX_HOT_KEYS = 10_000
+# Largest number of salted sub-keys per hot key; bounds the copies of the unique side.
+DEFAULT_MAX_FAN = 1024
+
+_SALT = "_salt"
+_FAN = "_fan"
+_ROWS = "_rows"
+
+
+def hot_keys(
+    df: DataFrame,
+    keys: list[str],
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> list[tuple]:
+    """Keys with more than ``rows_per_task`` rows, hottest first, at most ``max_hot_keys``.
+
+    Returns (key values..., row count) tuples.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
+    hot = counts.where(F.col(_ROWS) > rows_per_task).orderBy(F.desc(_ROWS)).limit(max_hot_keys)
+    return [tuple(r) for r in hot.collect()]
+
+
+def balanced_join(
+    big: DataFrame,
+    unique: DataFrame,
+    keys: list[str],
+    how: str,
+    salt_from: list[str],
+    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    max_fan: int = DEFAULT_MAX_FAN,
+) -> DataFrame:
+    """Join ``big`` with ``unique`` (at most one row per key) on ``keys``.
+
+    ``how`` is one of inner, left, left_semi, left_anti. ``salt_from`` names columns
+    of ``big`` that vary within a hot key (such as file_id); hashing them spreads the
+    key's rows. With ``rows_per_task=None`` this is a plain join.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if rows_per_task is None:
+        return big.join(unique, keys, how)
+    hot = hot_keys(big, keys, rows_per_task, max_hot_keys)
+    if not hot:
+        return big.join(unique, keys, how)
+
+    key_fields = [big.schema[k] for k in keys]
+    fan_schema = StructType(
+        [StructField(f.name, f.dataType, True) for f in key_fields] + [StructField(_FAN, IntegerType(), False)]
+    )
+    fan_rows = [(*row[:-1], min(max_fan, math.ceil(row[-1] / rows_per_task))) for row in hot]
+    # At most max_hot_keys rows: safe to broadcast.
+    fans = F.broadcast(big.sparkSession.createDataFrame(fan_rows, fan_schema))
+
+    big_salted = (
+        big.join(fans, keys, "left")
+        .withColumn(
+            _SALT,
+            F.when(F.col(_FAN).isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.col(_FAN).cast("long")).cast("int")
+            ),
+        )
+        .drop(_FAN)
+    )
+    unique_salted = (
+        unique.join(fans, keys, "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_FAN), F.lit(1)) - 1)))
+        .drop(_FAN)
+    )
+    return big_salted.join(unique_salted, keys + [_SALT], how).drop(_SALT)
