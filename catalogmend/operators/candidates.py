@@ -39,7 +39,7 @@ def filter_file_types(df: DataFrame, file_types: Iterable[int] | None = IMAGE_FI
 
 def dedupe_catalog(files: DataFrame) -> DataFrame:
     """One row per (workspace_id, file_id); rows equal in the key are exact copies."""
-    return files.dropDuplicates(CATALOG_KEY)
+    return files.dropDuplicates(CATALOG_KEY).select(*files.columns)
 
 
 def project_worklist(files: DataFrame, job_id: int) -> DataFrame:
@@ -61,7 +61,7 @@ def job_listed_files(worklist: DataFrame, workspace_id: int, job_id: int) -> Dat
 
 def exclude_listed(rows: DataFrame, worklist: DataFrame, workspace_id: int, job_id: int) -> DataFrame:
     """Drop rows whose file is on the job's work list in any status."""
-    return rows.join(job_listed_files(worklist, workspace_id, job_id), CATALOG_KEY, "left_anti")
+    return rows.join(job_listed_files(worklist, workspace_id, job_id), CATALOG_KEY, "left_anti").select(*rows.columns)
 
 
 def scope_semi_join(
@@ -71,7 +71,8 @@ def scope_semi_join(
 
     ``scope`` must be distinct on the document key, so repeated ids add no rows.
     """
-    return balanced_join(files, scope, DOCUMENT_KEY, "left_semi", ["file_id"], rows_per_task=rows_per_task)
+    joined = balanced_join(files, scope, DOCUMENT_KEY, "left_semi", ["file_id"], rows_per_task=rows_per_task)
+    return joined.select(*files.columns)
 
 
 def dotless_files(files: DataFrame, workspace_id: int | None, file_types: Iterable[int] | None) -> DataFrame:

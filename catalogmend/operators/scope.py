@@ -161,7 +161,7 @@ def runnable_frame(spark, runnable: list[RunnableRequest]) -> DataFrame:
     )
 
 
-def _matching_jobs(runnable: list[RunnableRequest]) -> Column:
+def matching_jobs(runnable: list[RunnableRequest]) -> Column:
     """Per document row, the array of job ids whose predicate holds for it.
 
     A CASE on the workspace first, so a row is tested only against its own
@@ -184,7 +184,7 @@ def request_scope(documents: DataFrame, runnable: list[RunnableRequest]) -> Data
     if not runnable:
         return spark.createDataFrame([], "workspace_id INT, job_id INT, document_id BIGINT")
     workspaces = sorted({r.workspace_id for r in runnable})
-    jobs = F.filter(_matching_jobs(runnable), lambda j: j.isNotNull())
+    jobs = F.filter(matching_jobs(runnable), lambda j: j.isNotNull())
     return (
         documents.where(F.col("workspace_id").isin(workspaces))
         .select("workspace_id", "document_id", F.explode(jobs).alias("job_id"))
