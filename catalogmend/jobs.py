@@ -55,7 +55,7 @@ from catalogmend.plans.rename import (
 )
 from catalogmend.plans.repair import repair_catalog
 from catalogmend.schemas import CATALOG_KEY, DEFAULT_BATCH_SIZE, IMAGE_FILE_TYPES, PENDING
-from catalogmend.session import RunArea
+from catalogmend.session import RunArea, ship_package
 from catalogmend.sources.tables import CatalogTables, blob_scan, catalog_scan, load_tables, write_snapshot
 
 # The request the bundled jobs run by default: the first job of the largest
@@ -85,6 +85,7 @@ def open_tables(spark: SparkSession, tables_dir: str) -> CatalogTables:
     Saved-search predicates write timestamp literals in UTC, like the data.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return load_tables(spark, tables_dir)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -110,3 +111,31 @@ class RunArea:
             while root.startswith("//"):
                 root = root[1:]
         return os.path.abspath(root)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    On a cluster, ship the package with ``spark-submit --py-files`` or install it on
+    the executors. In local mode, when the package's folder is not on the workers'
+    ``PYTHONPATH``, it is zipped once per session under the shared folder and added
+    with ``addPyFile``, so jobs also run from a plain interpreter.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_catalogmend_shipped", False) or not _is_local(spark):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    on_path = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in on_path:
+        folder = f"{RunArea.fresh(spark, 'code').local_path()}"
+        os.makedirs(folder)
+        archive = os.path.join(folder, "catalogmend.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, names in os.walk(package_dir):
+                for name in names:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+    sc._catalogmend_shipped = True
