@@ -38,8 +38,14 @@ def filter_file_types(df: DataFrame, file_types: Iterable[int] | None = IMAGE_FI
 
 
 def dedupe_catalog(files: DataFrame) -> DataFrame:
-    """One row per (workspace_id, file_id); rows equal in the key are exact copies."""
-    return files.dropDuplicates(CATALOG_KEY).select(*files.columns)
+    """One row per (workspace_id, file_id).
+
+    Catalog rows equal in the key are exact copies, so a distinct over the row
+    leaves one per key. It runs as a hash aggregation that drops copies map-side
+    before the shuffle; a keyed drop of duplicates would keep the first of every
+    column with a sort-based aggregation instead.
+    """
+    return files.distinct()
 
 
 def project_worklist(files: DataFrame, job_id: int) -> DataFrame:

@@ -1,8 +1,13 @@
 """Leading bytes of each candidate's stored file, taken from the blob table.
 
-Only the first 8 bytes are kept, before any shuffle. The blob table is reduced to
-one row per location with a partial aggregation whose output is already hash
-partitioned by location, so the join that follows shuffles only the candidates.
+The blob table holds a row for nearly every stored file, while the candidates
+are a small part of the catalog. So the blob table is first cut down to the
+candidates' locations with a semi-join, which Spark can run map-side against a
+broadcast of the distinct candidate locations when adaptive execution measures
+them small. Only the first 8 bytes of the matching blobs are kept, and their
+exact copies collapse in a hash aggregation on the same partitioning as the
+semi-join. Candidates without a location cannot match any blob; they bypass the
+join so that they do not all meet in the one task that NULL keys hash to.
 """
 
 from __future__ import annotations
@@ -11,21 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogmend.schemas import HEADER_BYTES
+from catalogmend.session import materialize
 
 
-def blob_headers(blobs: DataFrame) -> DataFrame:
-    """(location, header): the first 8 bytes of each distinct location's content."""
-    return blobs.select("location", F.substring("content", 1, HEADER_BYTES).alias("header")).dropDuplicates(
-        ["location"]
-    )
+def blob_headers(blobs: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+    """(location, header): the first 8 bytes of each distinct location's content.
+
+    With ``locations`` (a one-column DataFrame of locations), only those are kept.
+    Rows equal in location are exact copies, so the distinct leaves one per location.
+    """
+    heads = blobs.select("location", F.substring("content", 1, HEADER_BYTES).alias("header"))
+    if locations is not None:
+        heads = heads.join(locations, "location", "left_semi")
+    return heads.distinct()
 
 
-def attach_headers(rows: DataFrame, blobs: DataFrame, location: str = "location") -> DataFrame:
+def attach_headers(
+    rows: DataFrame, blobs: DataFrame, location: str = "location", reuse_rows: bool = True
+) -> DataFrame:
     """Add ``header``: first bytes of the blob at exactly the row's location.
 
     NULL when the location is NULL or has no blob; empty for an empty file.
+    ``rows`` feed three branches (the blob filter, the join and the rows without a
+    location), so by default they are written once to the shared checkpoint folder
+    first; pass ``reuse_rows=False`` when they are already a cheap read.
     """
-    heads = blob_headers(blobs)
+    if reuse_rows:
+        rows = materialize(rows)
+    located = rows.where(F.col(location).isNotNull())
+    wanted = located.select(F.col(location).alias("location")).distinct()
+    heads = blob_headers(blobs, wanted)
     if location != "location":
         heads = heads.withColumnRenamed("location", location)
-    return rows.join(heads, location, "left")
+    found = located.join(heads, location, "left")
+    missing = rows.where(F.col(location).isNull()).withColumn("header", F.lit(None).cast("binary"))
+    return found.unionByName(missing)

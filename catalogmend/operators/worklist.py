@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogmend.functions import DEFAULT_SIGNATURES
-from catalogmend.operators.headers import blob_headers
+from catalogmend.operators.headers import attach_headers
 from catalogmend.operators.outcomes import apply_plan, plan_columns
 from catalogmend.operators.ranking import rank_within
 from catalogmend.schemas import (
@@ -110,23 +110,19 @@ def stage_results(
     too-long rows keep their name at status 5. Other rows are unchanged.
     """
     rows = job_rows(worklist, workspace_id, job_id)
-    heads = blob_headers(blobs).withColumnRenamed("location", "_blob_location")
-    joined = rows.join(heads, (F.col("location") == F.col("_blob_location")) & (F.col("status") == IN_BATCH), "left")
-    planned = plan_columns(joined, signatures, on_unknown, max_name_length)
-    in_batch = F.col("status") == IN_BATCH
+    in_batch = rows.where(F.col("status") == IN_BATCH)
+    planned = plan_columns(attach_headers(in_batch, blobs), signatures, on_unknown, max_name_length)
     rejected = F.col("outcome").isin(*REJECT_OUTCOMES)
-    return planned.select(
+    staged = planned.select(
         "workspace_id",
         "job_id",
         "file_id",
-        F.when(in_batch & ~rejected, F.col("new_filename")).otherwise(F.col("filename")).alias("filename"),
+        F.when(rejected, F.col("filename")).otherwise(F.col("new_filename")).alias("filename"),
         "location",
-        F.when(in_batch & rejected, F.lit(PARKED))
-        .when(in_batch, F.lit(STAGED))
-        .otherwise(F.col("status"))
-        .cast("int")
-        .alias("status"),
+        F.when(rejected, F.lit(PARKED)).otherwise(F.lit(STAGED)).cast("int").alias("status"),
     )
+    others = rows.where(~(F.col("status") == IN_BATCH) | F.col("status").isNull()).select(*WORKLIST_COLUMNS)
+    return others.unionByName(staged)
 
 
 def staged_names(worklist: DataFrame, workspace_id: int, job_id: int) -> DataFrame:

@@ -139,3 +139,15 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, parent))
         sc.addPyFile(archive)
     sc._catalogmend_shipped = True
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it read from there.
+
+    Used for a small result that several branches of one plan read (such as the
+    candidates, which both select the blobs to read and receive the headers), so
+    the large scans behind it run once. It also cuts the lineage: a lost executor
+    re-reads the written rows instead of recomputing them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -98,8 +98,12 @@ def catalog_scan(files: DataFrame, workspace_id: int) -> DataFrame:
 
 
 def blob_scan(blobs: DataFrame) -> DataFrame:
-    """One leading-bytes value per stored location (exact copies collapse)."""
-    return blobs.select("location", "content").dropDuplicates(["location"])
+    """One leading-bytes value per stored location.
+
+    Rows equal in location are exact copies, so a hash-aggregated distinct
+    collapses them, map-side first.
+    """
+    return blobs.select("location", "content").distinct()
 
 
 def empty_worklist(spark: SparkSession) -> DataFrame:
