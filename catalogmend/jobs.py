@@ -29,9 +29,9 @@ from catalogmend.operators.outcomes import apply_plan, plan_columns
 from catalogmend.operators.scope import (
     RepairRequest,
     collect_runnable,
-    matching_jobs,
     request_admission,
     request_scope,
+    request_scope_rows,
     request_validation,
     runnable_frame,
     saved_search_scope,
@@ -466,12 +466,7 @@ def run_scope_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimate of the distinct documents each runnable request selects."""
     tables = open_tables(spark, tables_dir)
     runnable = collect_runnable(tables.requests, tables.searches)
-    workspaces = sorted({r.workspace_id for r in runnable})
-    rows = tables.documents.where(F.col("workspace_id").isin(workspaces)).select(
-        "workspace_id", "document_id", F.explode(F.filter(matching_jobs(runnable), lambda j: j.isNotNull())).alias(
-            "job_id"
-        )
-    )
+    rows = request_scope_rows(tables.documents, runnable, distinct=False)
     est = estimates.scope_size_estimate(rows)
     requests = runnable_frame(spark, runnable).select("workspace_id", "job_id")
     return requests.join(est, ["workspace_id", "job_id"], "left").select(

@@ -6,7 +6,7 @@ scope is the set of documents of its workspace for which the expression is true
 request of each (workspace, job) runs.
 
 The search and request tables are small configuration tables; the predicates of
-the requests that run are collected to compile them into one expression, and
+the requests that run are collected to compile them into column expressions, and
 nothing else is collected.
 """
 
@@ -21,9 +21,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 
 from catalogmend.schemas import DOCUMENT_KEY, JOB_KEY
 
-# Requests that run together in one multi-request job; the predicates are compiled
-# into one expression, so their number is bounded.
-MAX_RUNNABLE_REQUESTS = 5000
+# Predicates compiled into one expression for one scan of the documents; more
+# runnable requests are resolved in groups of this size, one scan per group.
+PREDICATES_PER_SCAN = 5000
+# Longest request list that is broadcast to the crediting join; a longer one is
+# joined by shuffle.
+BROADCAST_REQUESTS = 100_000
 
 
 class UnknownSearchError(LookupError):
@@ -130,15 +133,11 @@ def rejected_requests(requests: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def collect_runnable(requests: DataFrame, searches: DataFrame) -> list[RunnableRequest]:
-    """The runnable requests, collected to compile their predicates (a bounded list)."""
-    rows = (
-        runnable_requests_frame(requests, searches)
-        .orderBy("workspace_id", "job_id")
-        .limit(MAX_RUNNABLE_REQUESTS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RUNNABLE_REQUESTS:
-        raise ValueError(f"more than {MAX_RUNNABLE_REQUESTS} runnable requests; run them in groups")
+    """The runnable requests, collected to compile their predicates.
+
+    One row per admitted (workspace, job) of the request log, a configuration table.
+    """
+    rows = runnable_requests_frame(requests, searches).orderBy("workspace_id", "job_id").collect()
     return [
         RunnableRequest(r["workspace_id"], r["job_id"], r["search_id"], r["created_on"], r["predicate"]) for r in rows
     ]
@@ -178,19 +177,35 @@ def matching_jobs(runnable: list[RunnableRequest]) -> Column:
     return expr
 
 
-def request_scope(documents: DataFrame, runnable: list[RunnableRequest]) -> DataFrame:
-    """(workspace_id, job_id, document_id) for every runnable request, in one document scan."""
+def request_scope_rows(documents: DataFrame, runnable: list[RunnableRequest], distinct: bool = True) -> DataFrame:
+    """(workspace_id, job_id, document_id) for every runnable request.
+
+    Each document row is tested against its own workspace's predicates in one
+    scan; requests beyond PREDICATES_PER_SCAN are resolved in further groups and
+    the groups unioned. With ``distinct`` repeated document rows give one row.
+    """
     spark = documents.sparkSession
     if not runnable:
         return spark.createDataFrame([], "workspace_id INT, job_id INT, document_id BIGINT")
-    workspaces = sorted({r.workspace_id for r in runnable})
-    jobs = F.filter(matching_jobs(runnable), lambda j: j.isNotNull())
-    return (
-        documents.where(F.col("workspace_id").isin(workspaces))
-        .select("workspace_id", "document_id", F.explode(jobs).alias("job_id"))
-        .select("workspace_id", "job_id", "document_id")
-        .distinct()
-    )
+    parts = []
+    for start in range(0, len(runnable), PREDICATES_PER_SCAN):
+        group = runnable[start : start + PREDICATES_PER_SCAN]
+        workspaces = sorted({r.workspace_id for r in group})
+        jobs = F.filter(matching_jobs(group), lambda j: j.isNotNull())
+        parts.append(
+            documents.where(F.col("workspace_id").isin(workspaces))
+            .select("workspace_id", "document_id", F.explode(jobs).alias("job_id"))
+            .select("workspace_id", "job_id", "document_id")
+        )
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.distinct() if distinct else rows
+
+
+def request_scope(documents: DataFrame, runnable: list[RunnableRequest]) -> DataFrame:
+    """Distinct (workspace_id, job_id, document_id) of every runnable request."""
+    return request_scope_rows(documents, runnable, distinct=True)
 
 
 def document_owners(scope: DataFrame, runnable: list[RunnableRequest]) -> DataFrame:
@@ -199,8 +214,10 @@ def document_owners(scope: DataFrame, runnable: list[RunnableRequest]) -> DataFr
     ``scope`` is request_scope output (distinct rows), so ``jobs`` counts distinct jobs.
     """
     spark = scope.sparkSession
-    # One row per runnable request: bounded by MAX_RUNNABLE_REQUESTS, safe to broadcast.
-    order = F.broadcast(runnable_frame(spark, runnable).select("workspace_id", "job_id", "created_on"))
+    order = runnable_frame(spark, runnable).select("workspace_id", "job_id", "created_on")
+    if len(runnable) <= BROADCAST_REQUESTS:
+        # One row per runnable request, counted on the driver: a bounded broadcast.
+        order = F.broadcast(order)
     ranked = scope.join(order, JOB_KEY)
     owners = ranked.groupBy(*DOCUMENT_KEY).agg(
         F.min(F.struct("created_on", "job_id")).alias("_first"), F.count(F.lit(1)).alias("jobs")

@@ -152,3 +152,17 @@ def test_batched_rounds_match_one_pass(spark, n):
         expected[tuple(norm(v) for v in values)] += 1
     got = jobs.run_repair_many_batched(spark, SMALL, n=n)
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_request_scope_in_groups(spark, case, monkeypatch):
+    from catalogmend.operators import scope as scope_module
+
+    folder, _con, _credited, scopes = case
+    monkeypatch.setattr(scope_module, "PREDICATES_PER_SCAN", 3)
+    monkeypatch.setattr(scope_module, "BROADCAST_REQUESTS", 0)
+    expected = Counter((ws, job, doc) for (ws, job), docs in scopes.items() for doc in docs)
+    got = spark_rows(jobs.run_request_scope(spark, folder), ["workspace_id", "job_id", "document_id"])
+    assert_same_rows(got, expected)
+    credited = spark_rows(jobs.run_assign_shared_files(spark, folder), ["workspace_id", "file_id", "job_id", "jobs"])
+    expected_credit = Counter((ws, fid, rec["job_id"], n) for (ws, fid), (rec, n) in case[2].items())
+    assert_same_rows(credited, expected_credit)
