@@ -7,7 +7,8 @@ broadcast of the distinct candidate locations when adaptive execution measures
 them small. Only the first 8 bytes of the matching blobs are kept, and their
 exact copies collapse in a hash aggregation on the same partitioning as the
 semi-join. Candidates without a location cannot match any blob; they bypass the
-join so that they do not all meet in the one task that NULL keys hash to.
+join so that they do not all meet in the one task that NULL keys hash to, and a
+location shared by very many candidates is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogmend.operators.skew import balanced_join
 from catalogmend.schemas import HEADER_BYTES
 from catalogmend.session import materialize
 
@@ -48,6 +50,8 @@ def attach_headers(
     heads = blob_headers(blobs, wanted)
     if location != "location":
         heads = heads.withColumnRenamed("location", location)
-    found = located.join(heads, location, "left")
+    # Many candidates can share one stored file; a hot location is spread over tasks.
+    salt = [c for c in rows.columns if c != location]
+    found = balanced_join(located, heads, [location], "left", salt_from=salt or [location])
     missing = rows.where(F.col(location).isNull()).withColumn("header", F.lit(None).cast("binary"))
     return found.unionByName(missing)
