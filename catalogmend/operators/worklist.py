@@ -67,13 +67,29 @@ def _pending_files(rows: DataFrame) -> DataFrame:
     return filter_by_status(rows, PENDING).select(*BATCH_COLUMNS).dropDuplicates(WORKLIST_KEY)
 
 
+def batch_cutoff(pending: DataFrame, n: int) -> int | None:
+    """The n-th lowest file_id of ``pending`` (the highest if fewer), or None if it is empty.
+
+    A distributed top-k over the id column alone: every partition keeps its n
+    lowest ids and one task merges them, so only 8-byte ids meet in that task.
+    """
+    if n < 1:
+        raise ValueError("batch size must be at least 1")
+    lowest = pending.select("file_id").orderBy("file_id").limit(n)
+    return lowest.agg(F.max("file_id")).collect()[0][0]
+
+
 def next_batch(worklist: DataFrame, workspace_id: int, job_id: int, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The job's n pending files with the lowest file ids (each file once).
 
-    Planned as a distributed top-k: every partition keeps its n lowest, one task
-    merges them.
+    File ids are unique within a job's pending files, so the files up to the
+    n-th lowest id are exactly the batch; the rows themselves are never sorted.
     """
-    return _pending_files(job_rows(worklist, workspace_id, job_id)).orderBy("file_id").limit(n)
+    pending = _pending_files(job_rows(worklist, workspace_id, job_id))
+    cutoff = batch_cutoff(pending, n)
+    if cutoff is None:
+        return pending.limit(0)
+    return pending.where(F.col("file_id") <= F.lit(cutoff))
 
 
 def next_batch_per_job(worklist: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
