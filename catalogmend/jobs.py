@@ -218,8 +218,8 @@ def run_filter_by_status(spark: SparkSession, tables_dir: str, status: int = PEN
 def run_project_worklist(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
     """Dotless image files of the workspace as pending work-list rows of the job."""
     files = open_tables(spark, tables_dir).files
-    picked = dedupe_catalog(dotless_files(files, request.workspace_id, IMAGE_FILE_TYPES))
-    return project_worklist(picked, request.job_id)
+    picked = dotless_files(files, request.workspace_id, IMAGE_FILE_TYPES)
+    return project_worklist(picked, request.job_id).distinct()
 
 
 def run_exclude_listed(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
@@ -319,12 +319,17 @@ def run_scope_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     runnable = collect_runnable(tables.requests, tables.searches)
     scope = request_scope(tables.documents, runnable)
     workspaces = sorted({r.workspace_id for r in runnable})
-    files = dedupe_catalog(tables.files.where(F.col("workspace_id").isin(workspaces)))
     is_candidate = F.col("file_type").isin(*IMAGE_FILE_TYPES) & F.col("filename").isNotNull() & ~F.col(
         "filename"
     ).contains(".")
+    # Only the key, the document and the candidate flag are shuffled to drop copies.
+    files = (
+        tables.files.where(F.col("workspace_id").isin(workspaces))
+        .select("workspace_id", "file_id", "document_id", is_candidate.alias("_candidate"))
+        .distinct()
+    )
     per_doc = files.groupBy("workspace_id", "document_id").agg(
-        F.count(F.lit(1)).alias("files"), F.sum(F.when(is_candidate, 1).otherwise(0)).alias("candidates")
+        F.count(F.lit(1)).alias("files"), F.sum(F.col("_candidate").cast("int")).alias("candidates")
     )
     per_job = (
         scope.join(per_doc, ["workspace_id", "document_id"], "left")

@@ -90,6 +90,6 @@ def name_length_check(plan: DataFrame, max_name_length: int = MAX_NAME_LENGTH) -
 
 def catalog_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """Files whose name differs between two catalogs (NULL equals NULL)."""
-    old = dedupe_catalog(before).select(*CATALOG_KEY, F.col("filename").alias("old_filename"))
+    old = dedupe_catalog(before.select(*CATALOG_KEY, F.col("filename").alias("old_filename")))
     new = after.select(*CATALOG_KEY, F.col("filename").alias("new_filename"))
     return old.join(new, CATALOG_KEY).where(~F.col("old_filename").eqNullSafe(F.col("new_filename")))
