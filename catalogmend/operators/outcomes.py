@@ -11,6 +11,7 @@ from catalogmend.functions import DEFAULT_SIGNATURES, append_extension, detect_f
 from catalogmend.operators.candidates import dedupe_catalog
 from catalogmend.schemas import CATALOG_KEY, MAX_NAME_LENGTH, REJECT_OUTCOMES
 
+
 def plan_columns(
     rows: DataFrame,
     signatures: Iterable[Sequence[str]] = DEFAULT_SIGNATURES,
@@ -49,4 +50,3 @@ def apply_plan(files: DataFrame, plan: DataFrame) -> DataFrame:
     new = renames(plan).withColumnRenamed("new_filename", "_new_filename")
     joined = dedupe_catalog(files).join(new, CATALOG_KEY, "left")
     return joined.withColumn("filename", F.coalesce(F.col("_new_filename"), F.col("filename"))).select(*cols)
-
