@@ -51,6 +51,7 @@ from catalogmend.plans.rename import (
     build_rename_plan,
     catalog_audit,
     name_length_check,
+    outcome_counts,
     unknown_header_profile,
 )
 from catalogmend.plans.repair import repair_catalog
@@ -356,9 +357,14 @@ def run_repair_many(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files per (workspace_id, job_id, outcome) over all admitted requests."""
+    """Files per (workspace_id, job_id, outcome) over all admitted requests.
+
+    Counts come from the written multi-request plan; no catalog is written.
+    """
     tables, area = _run(spark, tables_dir, "outcome-counts")
-    return many.repair_many(tables, area).counts
+    runnable = collect_runnable(tables.requests, tables.searches)
+    plan = write_snapshot(many.build_many_plan(tables, runnable), area.path("plan"), inputs=tables.input_paths())
+    return write_snapshot(outcome_counts(plan), area.path("counts"), inputs=tables.input_paths())
 
 
 def run_repair_many_batched(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
