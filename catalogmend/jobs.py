@@ -52,6 +52,7 @@ from catalogmend.plans.rename import (
     catalog_audit,
     name_length_check,
     outcome_counts,
+    reject_report,
     unknown_header_profile,
 )
 from catalogmend.plans.repair import repair_catalog
@@ -132,9 +133,13 @@ def run_repair_catalog_all_types(
 
 
 def run_reject_report(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
-    """Candidates that cannot be repaired (unreadable, name_too_long), with the reason."""
+    """Candidates that cannot be repaired (unreadable, name_too_long), with the reason.
+
+    Derived from the written plan and written as their own output; no catalog is written.
+    """
     tables, area = _run(spark, tables_dir, "reject-report")
-    return repair_catalog(tables, request, area).rejects
+    plan = _written_plan(tables, area, request)
+    return write_snapshot(reject_report(plan), area.path("rejects"), inputs=tables.input_paths())
 
 
 def run_catalog_audit(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
