@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,17 +24,32 @@ from catalogmend.schemas import HEADER_BYTES, PATH_HEADERS
 DEFAULT_READ_THREADS = 16
 
 
+def _open_target(path: str, filesystems: dict):
+    """(file system, path inside it) for a URI, building each file system once per host.
+
+    The first URI of a (scheme, host) pair is resolved by pyarrow, which also shows
+    whether the host is part of the inner path (object stores: bucket/key) or not
+    (hdfs: /path); later URIs of that pair reuse the file system and the rule.
+    Percent-encoded URIs are always resolved by pyarrow.
+    """
+    from pyarrow import fs as pafs
+
+    parts = urlsplit(path)
+    key = (parts.scheme, parts.netloc)
+    if key in filesystems and "%" not in path:
+        fs, host_in_path = filesystems[key]
+        return fs, (parts.netloc + parts.path) if host_in_path else parts.path
+    fs, inner = pafs.FileSystem.from_uri(path)
+    if key not in filesystems:
+        filesystems[key] = (fs, bool(parts.netloc) and inner.startswith(parts.netloc))
+    return fs, inner
+
+
 def _read_prefix(path: str, nbytes: int, filesystems: dict) -> bytes | None:
     """First ``nbytes`` of the file, or None when it cannot be opened or read."""
     try:
         if "://" in path:
-            from pyarrow import fs as pafs
-
-            scheme = path.split("://", 1)[0]
-            if scheme not in filesystems:
-                filesystems[scheme] = pafs.FileSystem.from_uri(path)[0]
-            fs = filesystems[scheme]
-            inner = pafs.FileSystem.from_uri(path)[1]
+            fs, inner = _open_target(path, filesystems)
             with fs.open_input_stream(inner) as stream:
                 return stream.read(nbytes)
         with open(path, "rb") as handle:

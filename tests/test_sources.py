@@ -82,3 +82,15 @@ def test_jdbc_staging_write_replaces(spark):
     back = [tuple(r) for r in jdbc.read_table(spark, url, "STAGE", renames.schema).collect()]
     assert sorted(back) == sorted(map(tuple, renames.collect()))
     assert sum(1 for r in back if r[2] == "O'Brien.tif") == 1
+
+
+def test_path_reader_with_uris(spark, scratch_dir):
+    for name, content in CONTENTS.items():
+        with open(os.path.join(scratch_dir, name), "wb") as handle:
+            handle.write(content)
+    uris = [(i, f"file://{scratch_dir}/{n}") for i, n in enumerate(CONTENTS)] + [(98, f"file://{scratch_dir}/none")]
+    files = spark.createDataFrame(uris, "file_id BIGINT, location STRING").repartition(1)
+    got = {r["file_id"]: (r["header"], r["read_error"]) for r in attach_path_headers(files, "location").collect()}
+    for i, name in enumerate(CONTENTS):
+        assert bytes(got[i][0]) == CONTENTS[name][:8] and not got[i][1]
+    assert got[98] == (None, True)
