@@ -45,3 +45,12 @@ def test_split_keeps_one_clean_row_per_key(spark):
     keys_with_problems = quarantined.where("NOT array_contains(problems, 'repeated_row')").select(
         "workspace_id", "file_id")
     assert clean.join(keys_with_problems, ["workspace_id", "file_id"]).count() == 0
+
+
+def test_split_without_file_metadata(spark):
+    files = jobs.open_tables(spark, ODD).files
+    rows = spark.createDataFrame(files.collect(), files.schema)
+    clean, quarantined = validation.split_catalog(rows)
+    clean_scan, quarantined_scan = validation.split_catalog(files)
+    assert clean.count() == clean_scan.count()
+    assert quarantined.count() == quarantined_scan.count()
