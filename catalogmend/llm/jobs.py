@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogmend.llm import passages
-
-
-def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
+from catalogmend.llm.tables import read
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

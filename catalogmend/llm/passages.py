@@ -20,20 +20,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogmend.llm.tables import written
 from catalogmend.llm.words import batched, gram_hashes, hash_texts, sliding, word_hashes
-from catalogmend.session import materialize, ship_package
+from catalogmend.session import ship_package
 
 #: Words in a phrase of the automata.
-PHRASE_WORDS = 8
+PHRASE_WORDS = 16
 
-# In the automata each word is one character out of this range, so that a phrase is a
-# short string. Two words can share a character; the exact comparison removes such hits.
-_FIRST_CHAR, _CHARS = 0x0800, 0xD000
+# In the automata each word is one ASCII character, so that a phrase is a short string.
+# Words can share a character; the exact comparison of windows removes such hits.
+_CHARACTERS = 127
+
+_NO_GRAM = np.iinfo(np.uint64).max
+
+# Kinds of rows that a group of documents receives, in the order in which they arrive.
+_PHRASE, _COPY, _TEXT = 0, 1, 2
+
+#: In place of the starts of repeated windows: every window is repeated.
+_ALL = -1
 
 
 def _as_characters(hashes: np.ndarray) -> str:
-    codes = (hashes % np.uint64(_CHARS)).astype("<u4") + np.uint32(_FIRST_CHAR)
-    return codes.tobytes().decode("utf-32-le")
+    return (hashes % np.uint64(_CHARACTERS) + np.uint64(1)).astype(np.uint8).tobytes().decode("ascii")
 
 
 def _phrases(window: int):
@@ -57,7 +65,7 @@ def _phrases(window: int):
                 owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
                 inside = owner[: len(grams)] == owner[PHRASE_WORDS - 1 :]
                 long_enough = np.diff(offsets)[owner[: len(grams)]] >= window
-                grams = np.where(inside, grams, np.iinfo(np.uint64).max)
+                grams = np.where(inside, grams, _NO_GRAM)
                 lowest = np.concatenate([np.zeros(span - 1, np.uint64), sliding(grams, span), np.zeros(span - 1, np.uint64)])
                 at = np.flatnonzero((grams == sliding(lowest, span, np.maximum)) & inside & long_enough)
                 characters = _as_characters(hashes)
@@ -75,35 +83,42 @@ def _phrases(window: int):
 def _windows_near_phrases(window: int):
     """Stream each group's texts through the automaton of the group's phrases.
 
-    Rows come sorted by group, phrases first. Returns one row per word window that
-    holds a phrase found in the text, with a 96-bit hash of the window.
+    Rows come sorted by group and kind: phrases, ids of exact copies, texts. Copies are
+    skipped, since an earlier document holds all of their windows. Returns one row per word window whose own
+    phrase, the one with the smallest hash, recurs, with a 96-bit hash of the window.
     """
     import ahocorasick
 
+    span = window - PHRASE_WORDS + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, automaton = None, None
+        group, automaton, copies = None, None, set()
         for batch in batches:
             rows = zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4).cast(pa.binary()).to_pylist())
             found = []
-            for shard, is_text, doc_id, text_key, value in rows:
+            for shard, kind, doc_id, text_key, value in rows:
                 if shard != group:
-                    group, automaton = shard, ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-                if not is_text:
+                    group, automaton, copies = shard, ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set()
+                if kind == _PHRASE:
                     automaton.add_word(value.decode())
+                elif kind == _COPY:
+                    copies.add((doc_id, text_key))
+                if kind != _TEXT or (doc_id, text_key) in copies:
                     continue
                 if automaton.kind == ahocorasick.TRIE:
                     automaton.make_automaton()
                 if automaton.kind != ahocorasick.AHOCORASICK:
                     continue  # no phrase of this group recurs
                 hashes = word_hashes(value)
-                n = len(hashes) - window + 1
                 ends = np.fromiter((end for end, _ in automaton.iter(_as_characters(hashes))), dtype=np.int64)
-                if n < 1 or not len(ends):
+                if len(hashes) < window or not len(ends):
+                    continue
+                grams = gram_hashes(hashes, PHRASE_WORDS)
+                recurring = np.full(len(grams), _NO_GRAM)
+                recurring[ends + 1 - PHRASE_WORDS] = grams[ends + 1 - PHRASE_WORDS]
+                starts = np.flatnonzero(sliding(recurring, span) == sliding(grams, span))
+                if not len(starts):
                     continue
-                change = np.zeros(n + 1, dtype=np.int32)
-                np.add.at(change, np.clip(ends + 1 - window, 0, n), 1)
-                np.add.at(change, np.clip(ends - PHRASE_WORDS + 2, 0, n), -1)
-                starts = np.flatnonzero(np.cumsum(change[:-1]))
                 high, low = (gram_hashes(hashes, window, family)[starts] for family in (0, 1))
                 found.append((np.full(len(starts), doc_id), np.full(len(starts), text_key), starts, high, low))
                 if sum(len(x[0]) for x in found) > 200_000:
@@ -130,7 +145,9 @@ def _kept_words(window: int):
             for text, starts in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
                 words = (text or b"").split()
                 counts.append(len(words))
-                if starts:
+                if starts == [_ALL]:
+                    words = words if len(words) < window else []
+                elif starts:
                     change = np.zeros(len(words) + 1, dtype=np.int32)
                     at = np.asarray(starts)
                     np.add.at(change, at, 1)
@@ -165,24 +182,37 @@ def remove_repeated_passages(
     """
     spark = documents.sparkSession
     ship_package(spark)
-    docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = documents.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
+    )
     usable = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     groups = max(1, usable.count() // texts_per_automaton)
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")
 
-    recurring = (
-        usable.mapInArrow(_phrases(window), "phrase string, doc_id long")
+    def rows(of: DataFrame, kind: int, value: str, doc_id="doc_id", text_key="text_key", shard=shard) -> DataFrame:
+        nothing = F.lit(None).cast("long")
+        columns = {"shard": shard, "kind": F.lit(kind), "doc_id": doc_id or nothing, "text_key": text_key or nothing, "value": F.expr(value)}
+        return of.select(*(F.col(c).alias(n) if isinstance(c, str) else c.alias(n) for n, c in columns.items()))
+
+    phrases = (
+        usable.select("doc_id", "text")
+        .mapInArrow(_phrases(window), "phrase string, doc_id long")
         .groupBy("phrase")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.collect_set(shard).alias("shards"))
         .where("first < last")
-        .select(F.explode("shards").alias("shard"), F.lit(False).alias("is_text"), F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("text_key"), F.col("phrase").alias("value"))
+        .select("phrase", F.explode("shards").alias("shard"))
     )
-    texts = usable.select(shard.alias("shard"), F.lit(True).alias("is_text"), "doc_id", F.xxhash64("text").alias("text_key"), F.col("text").alias("value"))
-    near = materialize(
-        recurring.unionAll(texts)
+    content = usable.select("doc_id", "text_key", F.md5("text").alias("content"))
+    originals = content.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = content.join(originals, "content").where("doc_id > first").select("doc_id", "text_key").distinct()
+    near = written(
+        rows(phrases, _PHRASE, "phrase", doc_id=None, text_key=None, shard="shard")
+        .unionAll(rows(copies, _COPY, "CAST(NULL AS STRING)"))
+        .unionAll(rows(usable, _TEXT, "text"))
         .repartition("shard")
-        .sortWithinPartitions("shard", "is_text")
-        .mapInArrow(_windows_near_phrases(window), "doc_id long, text_key long, start int, high long, low int")
+        .sortWithinPartitions("shard", "kind")
+        .mapInArrow(_windows_near_phrases(window), "doc_id long, text_key long, start int, high long, low int"),
+        "repeated-passages",
     )
     owners = near.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = (
@@ -190,10 +220,10 @@ def remove_repeated_passages(
         .where("doc_id > first")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("start").alias("starts"))
+        .unionByName(copies.select("doc_id", "text_key", F.array(F.lit(_ALL)).alias("starts")))
     )
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
     return (
-        keyed.join(repeated, ["doc_id", "text_key"], "left")
+        docs.join(repeated, ["doc_id", "text_key"], "left")
         .select("doc_id", "text", "starts")
         .mapInArrow(_kept_words(window), "doc_id long, n_words long, n_removed long, kept_text string")
     )
