@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmend.llm import passages
+from catalogmend.llm import mixing, passages, secrets, simhash
 from catalogmend.llm.tables import read
 
 
@@ -18,3 +18,31 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash in hex, and the smallest id among its near copies."""
+    groups = simhash.simhash_groups(read(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the secrets found, counted by kind and listed as ``kind:start:end``."""
+    found, _ledger = secrets.find_secrets(read(spark, tables_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words the mix takes, beside its source's size and target."""
+    return mixing.mix_sources(read(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )

@@ -214,7 +214,12 @@ def remove_repeated_passages(
         .mapInArrow(_windows_near_phrases(window), "doc_id long, text_key long, start int, high long, low int"),
         "repeated-passages",
     )
-    owners = near.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Written first, so that the join below has plain shuffles on both sides and adaptive
+    # execution can split a window that occurs in very many documents.
+    owners = written(
+        near.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
+        "repeated-passages",
+    )
     repeated = (
         near.join(owners, ["high", "low"])
         .where("doc_id > first")
