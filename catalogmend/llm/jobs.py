@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmend.llm import mixing, passages, secrets, simhash
+from catalogmend.llm import languages, leaks, main_text, mixing, passages, quality, secrets, simhash
 from catalogmend.llm.tables import read
 
 
+def _fold(folds: int):
+    """A fixed fold number per document, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, the words removed as repeats, and a digest of what is kept."""
     return passages.remove_repeated_passages(read(spark, tables_dir, "documents")).select(
@@ -46,3 +51,34 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(read(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
+
+
+def run_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its predicted language. One fold in four is held out of the training."""
+    documents = read(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = languages.fit_languages(documents.where(~held_out))
+    return languages.detect_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the item and the place of the passage."""
+    return leaks.benchmark_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")).drop("text_key")
+
+
+def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its quality score. One fold in five is held out of the training."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = read(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
+    network = quality.fit_quality(documents.join(labels, "doc_id"))
+    return quality.score_quality(documents, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: its main text."""
+    pages = read(spark, tables_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_tag_weights(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from catalogmend.llm.tables import written
 
-#: Blocks of one pass through a source; the driver holds a few numbers for each.
-BLOCKS = 256
+#: Blocks of one pass through a source, for each output shard; the driver holds a few numbers a block.
+BLOCKS_PER_SHARD = 16
 
 
 def share_targets(sizes: dict[str | None, int], weights: tuple[float, ...], share: float, max_repeat: float) -> dict[str | None, float]:
@@ -104,7 +104,7 @@ def mix_sources(
     may be taken in part, from its start, so that the source's words meet the target exactly.
     A NULL text has no words. Rows with equal id and size share a place in the order.
 
-    The sources are a small set: the driver holds ``BLOCKS`` numbers for each of them.
+    The sources are a small set: for each of them the driver holds a few numbers per block.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -122,20 +122,19 @@ def mix_sources(
 
     names = list(sizes)
     rng = np.random.default_rng(seed)
-    drawn = [[(turn, b) for turn in range(whole[s]) for b in range(BLOCKS)] + [(whole[s], b) for b in range((cuts[s][0] >> 56) + 1)] for s in names]
-    deal = deal_blocks(np.array([len(d) for d in drawn], dtype=np.int64), shards, rng) if names else np.zeros((0, shards), np.int64)
+    bits = (shards * BLOCKS_PER_SHARD - 1).bit_length()
+    # Blocks drawn: all of them in each whole pass, and those up to the cut in the last one.
+    drawn = np.array([(whole[s] << bits) + (cuts[s][0] >> (64 - bits)) + 1 for s in names], dtype=np.int64)
+    deal = deal_blocks(drawn, shards, rng) if names else np.zeros((0, shards), np.int64)
     dealt = []
-    for source, blocks, quota in zip(names, drawn, deal):
-        order = rng.permutation(len(blocks))
-        shard_of = np.repeat(np.arange(shards), quota)
-        by_turn = [[0] * BLOCKS for _ in range(max_repeat + 1)]
-        for shard, n in zip(shard_of.tolist(), order.tolist()):
-            by_turn[blocks[n][0]][blocks[n][1]] = shard
+    for source, n, quota in zip(names, drawn, deal):
+        shard_of = np.zeros(max_repeat + 1 << bits, dtype=np.int32)
+        shard_of[rng.permutation(n)] = np.repeat(np.arange(shards), quota)
         cut, left = cuts[source]
         signed = cut - (1 << 64) if cut >> 63 else cut
-        dealt.append((source, sizes[source], float(targets[source]), whole[source], signed, left // max(1, ties.get(source, 1)), by_turn))
+        dealt.append((source, sizes[source], float(targets[source]), whole[source], signed, left // max(1, ties.get(source, 1)), shard_of.tolist()))
     plan = spark.createDataFrame(
-        dealt, "of string, source_size long, target double, whole int, cut long, cut_words long, shard_of array<array<int>>"
+        dealt, "of string, source_size long, target double, whole int, cut long, cut_words long, shard_of array<int>"
     )
     rows = docs.withColumn("size", size).withColumn("place", place)
     rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")), "left")
@@ -143,10 +142,10 @@ def mix_sources(
     flip = F.lit(-(1 << 63))
     own, cut = F.col("place").bitwiseXOR(flip), F.col("cut").bitwiseXOR(flip)
     last = F.when(own < cut, F.col("size")).when(own == cut, F.least("size", "cut_words")).otherwise(F.lit(0).cast("long"))
-    block = _digit(0) + 1
+    block = F.expr(f"CAST(shiftrightunsigned(place, {64 - bits}) AS INT)") + 1
 
     def copy(turn: Column) -> Column:
-        shard = F.element_at(F.element_at("shard_of", turn + 1), block)
+        shard = F.element_at("shard_of", turn * (1 << bits) + block)
         words = F.when(turn < F.col("whole"), F.col("size")).otherwise(last)
         return F.struct(shard.alias("shard"), F.xxhash64(F.lit(seed + 1), "place", turn).alias("place"), words.alias("words"))
 
@@ -163,3 +162,15 @@ def _tied(sized: DataFrame, cuts: dict[str | None, tuple[int, int]]) -> dict[str
     wanted = F.broadcast(sized.sparkSession.createDataFrame(at, "of string, cut long"))
     found = sized.join(wanted, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("cut")))
     return {r[0]: r[1] for r in found.groupBy("source").agg(F.count("*")).collect()}
+
+
+def mixed_rows(mix: DataFrame) -> DataFrame:
+    """The training rows of a mix, shard by shard and shuffled inside each shard.
+
+    Returns ``shard, place, doc_id, source, text, words``. A document taken in part is cut after
+    so many words, which are then joined by one space.
+    """
+    rows = mix.select("doc_id", "source", "text", "size", F.inline("copies"))
+    part = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"), F.lit(1), F.col("words").cast("int")), " ")
+    text = F.when(F.col("words") < F.col("size"), part).otherwise(F.col("text")).alias("text")
+    return rows.select("shard", "place", "doc_id", "source", text, "words").repartition("shard").sortWithinPartitions("shard", "place")

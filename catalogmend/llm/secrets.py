@@ -103,25 +103,46 @@ def _tagged(spans: Column, order: int, kind: str) -> Column:
     )
 
 
+def _content_id(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256))
+
+
+def scan_contents(documents: DataFrame, text_col="text", rules=RULES, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(hits, ledger)`` for the texts of ``documents``; a NULL text is empty.
+
+    ``hits`` has a row for each text with secrets: ``content_id, secrets``, an array of ``start,
+    order, end, kind`` sorted by start, then by the order of ``rules``. ``ledger`` is the given
+    one with this run's scans added; keep it for the next run.
+    """
+    texts = documents.select(_content_id(F.col(text_col)).alias("content_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    new = written(scan(texts.groupBy("content_id").agg(F.any_value("text").alias("text")), rules, ledger), "secret-ledger")
+    ledger = new if ledger is None else ledger.unionByName(new)
+    each = [F.when(F.col("rule") == r.name, _tagged(F.col("spans"), n, r.kind)) for n, r in enumerate(rules)]
+    found = ledger.where(F.size("spans") > 0).withColumn("secrets", F.coalesce(*each)).where("secrets IS NOT NULL")
+    merged = found.groupBy("content_id").agg(F.array_sort(F.flatten(F.collect_list("secrets"))).alias("secrets"))
+    return written(merged, "secret-hits"), ledger
+
+
 def find_secrets(
     documents: DataFrame, id_col="doc_id", text_col="text", rules=RULES, ledger: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """``(findings, ledger)``.
+    """``(findings, ledger)``: the secrets of every row, as ``doc_id, content_id, secrets``.
 
-    ``findings`` has one row per input row: ``doc_id, content_id, secrets``, an array of
-    ``start, order, end, kind`` sorted by start, then by the order of ``rules``. A NULL text is
-    empty. ``ledger`` is the given one with this run's scans added; keep it for the next run.
+    Rows without secrets have an empty array. See ``scan_contents`` for the ledger.
     """
-    docs = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("content_id", F.unhex(F.sha2("text", 256)))
-    new = written(scan(docs.groupBy("content_id").agg(F.any_value("text").alias("text")), rules, ledger), "secret-ledger")
-    ledger = new if ledger is None else ledger.unionByName(new)
-    each = [F.when(F.col("rule") == r.name, _tagged(F.col("spans"), n, r.kind)) for n, r in enumerate(rules)]
-    hits = ledger.where(F.size("spans") > 0).withColumn("secrets", F.coalesce(*each)).where("secrets IS NOT NULL")
-    hits = written(hits.groupBy("content_id").agg(F.array_sort(F.flatten(F.collect_list("secrets"))).alias("secrets")), "secret-hits")
+    hits, ledger = scan_contents(documents, text_col, rules, ledger)
+    rows = documents.select(F.col(id_col).alias("doc_id"), _content_id(F.col(text_col)).alias("content_id"))
     none = F.expr("CAST(array() AS ARRAY<STRUCT<start: BIGINT, order: INT, end: BIGINT, kind: STRING>>)")
-    findings = docs.select("doc_id", "content_id").join(hits, "content_id", "left").withColumn("secrets", F.coalesce("secrets", none))
-    return findings.select("doc_id", "content_id", "secrets"), ledger
+    return rows.join(hits, "content_id", "left").select("doc_id", "content_id", F.coalesce("secrets", none).alias("secrets")), ledger
+
+
+def redact(documents: DataFrame, text_col="text", rules=RULES, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(documents, ledger)`` with every secret in ``text_col`` masked; all rows and columns stay."""
+    hits, ledger = scan_contents(documents, text_col, rules, ledger)
+    hits = hits.toDF("_content_id", "_secrets")
+    joined = documents.join(hits, _content_id(documents[text_col]) == hits["_content_id"], "left")
+    clean = F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(mask_secrets(F.col(text_col), F.col("_secrets")))
+    return joined.withColumn(text_col, clean).drop("_content_id", "_secrets"), ledger
 
 
 def mask_secrets(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
