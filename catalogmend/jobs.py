@@ -46,7 +46,7 @@ from catalogmend.operators.worklist import (
     stage_results,
     worklist_status_counts,
 )
-from catalogmend.plans import batches, many
+from catalogmend.plans import audits, batches, many
 from catalogmend.plans.rename import (
     build_rename_plan,
     catalog_audit,
@@ -361,6 +361,39 @@ def run_repair_many(spark: SparkSession, tables_dir: str) -> DataFrame:
     return many.repair_many(tables, area).plan
 
 
+def run_repair_many_all_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan rows of all admitted requests for files of every type."""
+    tables, area = _run(spark, tables_dir, "repair-many-all")
+    return many.repair_many(tables, area, file_types=None).plan
+
+
+def run_location_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that share a stored file but would get different new names from the admitted requests."""
+    tables, area = _run(spark, tables_dir, "location-conflicts")
+    runnable = collect_runnable(tables.requests, tables.searches)
+    return audits.location_conflicts(
+        write_snapshot(many.build_many_plan(tables, runnable), area.path("plan"), inputs=tables.input_paths())
+    )
+
+
+def run_worklist_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-list rows of all jobs whose file is no longer in the catalog."""
+    tables = open_tables(spark, tables_dir)
+    return audits.worklist_orphans(tables.worklist, tables.files)
+
+
+def run_wrong_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files named as one image format that hold the other."""
+    tables = open_tables(spark, tables_dir)
+    return audits.wrong_extensions(tables.files, tables.blobs)
+
+
+def run_recover_all_worklists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The work lists of all interrupted jobs after recovery."""
+    tables, area = _run(spark, tables_dir, "recover-all")
+    return batches.recover_all_worklists(tables, area)
+
+
 def run_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files per (workspace_id, job_id, outcome) over all admitted requests.
 

@@ -14,7 +14,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogmend.operators.skew import DEFAULT_ROWS_PER_TASK, balanced_join
 from catalogmend.schemas import CATALOG_KEY, DOCUMENT_KEY, IMAGE_FILE_TYPES, PENDING
 
 WORKLIST_ROW_COLUMNS = ["workspace_id", "job_id", "file_id", "filename", "location", "status"]
@@ -70,15 +69,13 @@ def exclude_listed(rows: DataFrame, worklist: DataFrame, workspace_id: int, job_
     return rows.join(job_listed_files(worklist, workspace_id, job_id), CATALOG_KEY, "left_anti").select(*rows.columns)
 
 
-def scope_semi_join(
-    files: DataFrame, scope: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
-    """Files whose (workspace_id, document_id) is in ``scope``; balanced for hot documents.
+def scope_semi_join(files: DataFrame, scope: DataFrame) -> DataFrame:
+    """Files whose (workspace_id, document_id) is in ``scope``; repeated ids add no rows.
 
-    ``scope`` must be distinct on the document key, so repeated ids add no rows.
+    One document can own a large share of the files. Adaptive execution splits its rows
+    over several tasks, as long as nothing after the join needs its partitioning.
     """
-    joined = balanced_join(files, scope, DOCUMENT_KEY, "left_semi", ["file_id"], rows_per_task=rows_per_task)
-    return joined.select(*files.columns)
+    return files.join(scope, DOCUMENT_KEY, "left_semi").select(*files.columns)
 
 
 def dotless_files(files: DataFrame, workspace_id: int | None, file_types: Iterable[int] | None) -> DataFrame:
@@ -95,13 +92,12 @@ def find_candidates(
     workspace_id: int,
     job_id: int,
     file_types: Iterable[int] | None = IMAGE_FILE_TYPES,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """The job's new candidates as pending work-list rows, one per file."""
     picked = dotless_files(files, workspace_id, file_types).select(
         "workspace_id", "file_id", "document_id", "filename", "location"
     )
-    in_scope = dedupe_catalog(scope_semi_join(picked, scope, rows_per_task))
+    in_scope = scope_semi_join(dedupe_catalog(picked), scope)
     rows = project_worklist(in_scope, job_id)
     if worklist is None:
         return rows

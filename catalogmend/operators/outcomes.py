@@ -39,14 +39,21 @@ def renames(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("new_filename").isNotNull()).select(*CATALOG_KEY, "new_filename")
 
 
-def apply_plan(files: DataFrame, plan: DataFrame) -> DataFrame:
-    """Catalog rows, one per key, with the plan's new names applied.
+def rename_files(files: DataFrame, plan: DataFrame) -> DataFrame:
+    """All catalog rows, copies included, with the plan's new names applied.
 
-    ``plan`` must hold at most one row per (workspace_id, file_id). The dedupe and
-    the join share their partitioning on the key, so only the plan is shuffled to
-    meet the catalog.
+    ``plan`` must hold at most one row per (workspace_id, file_id).
     """
     cols = files.columns
     new = renames(plan).withColumnRenamed("new_filename", "_new_filename")
-    joined = dedupe_catalog(files).join(new, CATALOG_KEY, "left")
+    joined = files.join(new, CATALOG_KEY, "left")
     return joined.withColumn("filename", F.coalesce(F.col("_new_filename"), F.col("filename"))).select(*cols)
+
+
+def apply_plan(files: DataFrame, plan: DataFrame) -> DataFrame:
+    """Catalog rows, one per key, with the plan's new names applied.
+
+    The catalog is shuffled once, by its key; dropping copies and joining the plan both use
+    that partitioning.
+    """
+    return rename_files(dedupe_catalog(files.repartition(*CATALOG_KEY)), plan)

@@ -13,20 +13,13 @@ nothing else is collected.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructField, StructType, LongType
 
 from catalogmend.schemas import DOCUMENT_KEY, JOB_KEY
 
-# Predicates compiled into one expression for one scan of the documents; more
-# runnable requests are resolved in groups of this size, one scan per group.
-PREDICATES_PER_SCAN = 5000
-# Longest request list that is broadcast to the crediting join; a longer one is
-# joined by shuffle.
-BROADCAST_REQUESTS = 100_000
 
 
 class UnknownSearchError(LookupError):
@@ -44,12 +37,16 @@ class RepairRequest:
 
 @dataclass(frozen=True)
 class RunnableRequest:
-    """An admitted request whose saved search exists, with its predicate."""
+    """An admitted request whose saved search exists, with its predicate.
+
+    ``created_us`` is the instant in microseconds since 1970. As an integer it keeps its
+    order on a machine whose local clock repeats an hour in autumn.
+    """
 
     workspace_id: int
     job_id: int
     search_id: int
-    created_on: datetime
+    created_us: int
     predicate: str
 
 
@@ -137,9 +134,10 @@ def collect_runnable(requests: DataFrame, searches: DataFrame) -> list[RunnableR
 
     One row per admitted (workspace, job) of the request log, a configuration table.
     """
-    rows = runnable_requests_frame(requests, searches).orderBy("workspace_id", "job_id").collect()
+    frame = runnable_requests_frame(requests, searches).withColumn("created_us", F.unix_micros("created_on"))
+    rows = frame.drop("created_on").orderBy("workspace_id", "job_id").collect()
     return [
-        RunnableRequest(r["workspace_id"], r["job_id"], r["search_id"], r["created_on"], r["predicate"]) for r in rows
+        RunnableRequest(r["workspace_id"], r["job_id"], r["search_id"], r["created_us"], r["predicate"]) for r in rows
     ]
 
 
@@ -148,7 +146,7 @@ _RUNNABLE_SCHEMA = StructType(
         StructField("workspace_id", IntegerType()),
         StructField("job_id", IntegerType()),
         StructField("search_id", IntegerType()),
-        StructField("created_on", TimestampType()),
+        StructField("created_us", LongType()),
     ]
 )
 
@@ -156,7 +154,7 @@ _RUNNABLE_SCHEMA = StructType(
 def runnable_frame(spark, runnable: list[RunnableRequest]) -> DataFrame:
     """The collected requests as a small DataFrame (without predicates)."""
     return spark.createDataFrame(
-        [(r.workspace_id, r.job_id, r.search_id, r.created_on) for r in runnable], _RUNNABLE_SCHEMA
+        [(r.workspace_id, r.job_id, r.search_id, r.created_us) for r in runnable], _RUNNABLE_SCHEMA
     )
 
 
@@ -180,26 +178,18 @@ def matching_jobs(runnable: list[RunnableRequest]) -> Column:
 def request_scope_rows(documents: DataFrame, runnable: list[RunnableRequest], distinct: bool = True) -> DataFrame:
     """(workspace_id, job_id, document_id) for every runnable request.
 
-    Each document row is tested against its own workspace's predicates in one
-    scan; requests beyond PREDICATES_PER_SCAN are resolved in further groups and
-    the groups unioned. With ``distinct`` repeated document rows give one row.
+    Each document row is tested against its own workspace's predicates, all in one scan.
+    With ``distinct`` repeated document rows give one row.
     """
-    spark = documents.sparkSession
     if not runnable:
-        return spark.createDataFrame([], "workspace_id INT, job_id INT, document_id BIGINT")
-    parts = []
-    for start in range(0, len(runnable), PREDICATES_PER_SCAN):
-        group = runnable[start : start + PREDICATES_PER_SCAN]
-        workspaces = sorted({r.workspace_id for r in group})
-        jobs = F.filter(matching_jobs(group), lambda j: j.isNotNull())
-        parts.append(
-            documents.where(F.col("workspace_id").isin(workspaces))
-            .select("workspace_id", "document_id", F.explode(jobs).alias("job_id"))
-            .select("workspace_id", "job_id", "document_id")
-        )
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
+        return documents.sparkSession.createDataFrame([], "workspace_id INT, job_id INT, document_id BIGINT")
+    workspaces = sorted({r.workspace_id for r in runnable})
+    jobs = F.filter(matching_jobs(runnable), lambda j: j.isNotNull())
+    rows = (
+        documents.where(F.col("workspace_id").isin(workspaces))
+        .select("workspace_id", "document_id", F.explode(jobs).alias("job_id"))
+        .select("workspace_id", "job_id", "document_id")
+    )
     return rows.distinct() if distinct else rows
 
 
@@ -214,12 +204,9 @@ def document_owners(scope: DataFrame, runnable: list[RunnableRequest]) -> DataFr
     ``scope`` is request_scope output (distinct rows), so ``jobs`` counts distinct jobs.
     """
     spark = scope.sparkSession
-    order = runnable_frame(spark, runnable).select("workspace_id", "job_id", "created_on")
-    if len(runnable) <= BROADCAST_REQUESTS:
-        # One row per runnable request, counted on the driver: a bounded broadcast.
-        order = F.broadcast(order)
+    order = runnable_frame(spark, runnable).select("workspace_id", "job_id", "created_us")
     ranked = scope.join(order, JOB_KEY)
     owners = ranked.groupBy(*DOCUMENT_KEY).agg(
-        F.min(F.struct("created_on", "job_id")).alias("_first"), F.count(F.lit(1)).alias("jobs")
+        F.min(F.struct("created_us", "job_id")).alias("_first"), F.count(F.lit(1)).alias("jobs")
     )
     return owners.select(*DOCUMENT_KEY, F.col("_first.job_id").alias("job_id"), F.col("jobs").cast("int").alias("jobs"))

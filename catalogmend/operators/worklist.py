@@ -34,10 +34,6 @@ from catalogmend.schemas import (
 WORKLIST_COLUMNS = ["workspace_id", "job_id", "file_id", "filename", "location", "status"]
 BATCH_COLUMNS = ["workspace_id", "job_id", "file_id", "filename", "location"]
 
-# A batch of at most this many rows is broadcast to the join that marks it; its size
-# is bounded by the batch size itself.
-BROADCAST_BATCH_ROWS = 1_000_000
-
 
 def job_rows(worklist: DataFrame, workspace_id: int, job_id: int) -> DataFrame:
     return worklist.where((F.col("workspace_id") == workspace_id) & (F.col("job_id") == job_id))
@@ -98,15 +94,11 @@ def next_batch_per_job(worklist: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> Data
     return ranked.where(F.col("_rank") <= n).select(*BATCH_COLUMNS)
 
 
-def _bounded(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_BATCH_ROWS else df
-
-
 def mark_batch(worklist: DataFrame, workspace_id: int, job_id: int, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The job's rows with its next batch's pending rows moved to status 1."""
     rows = job_rows(worklist, workspace_id, job_id)
     batch = next_batch(worklist, workspace_id, job_id, n).select(*WORKLIST_KEY).withColumn("_hit", F.lit(True))
-    marked = rows.join(_bounded(batch, n), WORKLIST_KEY, "left")
+    marked = rows.join(batch, WORKLIST_KEY, "left")
     status = F.when(F.col("_hit") & (F.col("status") == PENDING), F.lit(IN_BATCH)).otherwise(F.col("status"))
     return marked.withColumn("status", status.cast("int")).select(*WORKLIST_COLUMNS)
 
@@ -172,6 +164,17 @@ def staged_of_job(worklist: DataFrame, workspace_id: int, job_id: int) -> DataFr
     return files.where(F.col("status") == STAGED).select(*CATALOG_KEY, F.col("filename").alias("new_filename"))
 
 
+def latest_rows(worklist: DataFrame) -> DataFrame:
+    """One row per (workspace_id, job_id, file_id) of all jobs: the one with the highest status.
+
+    Among equals the smallest filename, then location, counts.
+    """
+    order = F.struct((-F.col("status")).alias("down"), "filename", "location")
+    best = worklist.groupBy(*WORKLIST_KEY).agg(F.min(order).alias("_best"))
+    status = (-F.col("_best.down")).cast("int").alias("status")
+    return best.select(*WORKLIST_KEY, "_best.filename", "_best.location", status)
+
+
 def worklist_status_counts(worklist: DataFrame) -> DataFrame:
     """Files per (workspace_id, job_id, status), each file under its highest status,
     with the number of raw rows at that status."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from catalogmend.functions import DEFAULT_SIGNATURES
 from catalogmend.operators.candidates import dedupe_catalog, dotless_files
 from catalogmend.operators.headers import attach_headers
-from catalogmend.operators.outcomes import apply_plan, plan_columns
+from catalogmend.operators.outcomes import plan_columns, rename_files
 from catalogmend.operators.scope import (
     RunnableRequest,
     collect_runnable,
@@ -26,7 +26,6 @@ from catalogmend.operators.scope import (
     rejected_requests,
     request_scope,
 )
-from catalogmend.operators.skew import DEFAULT_ROWS_PER_TASK, balanced_join
 from catalogmend.operators.worklist import WORKLIST_COLUMNS, next_batch_per_job
 from catalogmend.plans.rename import PLAN_COLUMNS, outcome_counts
 from catalogmend.schemas import (
@@ -52,7 +51,6 @@ def credited_files(
     tables: CatalogTables,
     runnable: list[RunnableRequest],
     file_types: Iterable[int] | None = IMAGE_FILE_TYPES,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
     files: DataFrame | None = None,
 ) -> DataFrame:
     """Candidate files of all runnable requests, one per file, with the credited job.
@@ -69,14 +67,14 @@ def credited_files(
     picked = dotless_files(source.where(F.col("workspace_id").isin(_workspaces(runnable))), None, file_types).select(
         "workspace_id", "file_id", "document_id", "filename", "location"
     )
-    joined = balanced_join(picked, owners, DOCUMENT_KEY, "inner", ["file_id"], rows_per_task=rows_per_task)
-    return dedupe_catalog(joined).select("workspace_id", "file_id", "job_id", "jobs", "filename", "location")
+    # Copies go first: a step after the join would keep Spark from splitting a hot document.
+    return dedupe_catalog(picked).join(owners, DOCUMENT_KEY).select("workspace_id", "file_id", "job_id", "jobs", "filename", "location")
 
 
-def assign_shared_files(tables: CatalogTables, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def assign_shared_files(tables: CatalogTables) -> DataFrame:
     """(workspace_id, file_id, job_id, jobs): each wanted file credited to one job."""
     runnable = collect_runnable(tables.requests, tables.searches)
-    return credited_files(tables, runnable, rows_per_task=rows_per_task).select(*CATALOG_KEY, "job_id", "jobs")
+    return credited_files(tables, runnable).select(*CATALOG_KEY, "job_id", "jobs")
 
 
 def build_many_plan(
@@ -86,10 +84,9 @@ def build_many_plan(
     signatures: Iterable[Sequence[str]] = DEFAULT_SIGNATURES,
     on_unknown: str = "dot",
     max_name_length: int = MAX_NAME_LENGTH,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """The (unwritten) rename plan over all runnable requests, one row per file."""
-    cands = credited_files(tables, runnable, file_types, rows_per_task)
+    cands = credited_files(tables, runnable, file_types)
     with_headers = attach_headers(cands, tables.blobs)
     return plan_columns(with_headers, signatures, on_unknown, max_name_length).select(*PLAN_COLUMNS)
 
@@ -103,9 +100,12 @@ class ManyResult:
 
 
 def all_workspace_catalog(files: DataFrame, plan: DataFrame) -> DataFrame:
-    # Range partitioning on the key keeps each write task to one or two workspace
-    # folders while a big workspace still spreads over many tasks.
-    return apply_plan(files, plan).repartitionByRange("workspace_id", "file_id")
+    """The catalog of all workspaces with the plan's names, one row per file.
+
+    Two shuffles of the catalog: one for the join, and one by key ranges, which keeps each
+    write task to a few workspace folders and also brings copies of a row together.
+    """
+    return dedupe_catalog(rename_files(files, plan).repartitionByRange(*CATALOG_KEY))
 
 
 def repair_many(
@@ -115,7 +115,6 @@ def repair_many(
     signatures: Iterable[Sequence[str]] = DEFAULT_SIGNATURES,
     on_unknown: str = "dot",
     max_name_length: int = MAX_NAME_LENGTH,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> ManyResult:
     """Run all admitted requests in one job.
 
@@ -127,7 +126,7 @@ def repair_many(
     rejected = write_snapshot(rejected_requests(tables.requests, tables.searches), area.path("rejected_requests"),
                               inputs=inputs)
     runnable = collect_runnable(tables.requests, tables.searches)
-    plan_df = build_many_plan(tables, runnable, file_types, signatures, on_unknown, max_name_length, rows_per_task)
+    plan_df = build_many_plan(tables, runnable, file_types, signatures, on_unknown, max_name_length)
     plan = write_snapshot(plan_df, area.path("plan"), inputs=inputs)
     counts = write_snapshot(outcome_counts(plan), area.path("counts"), inputs=inputs)
     catalog = write_snapshot(all_workspace_catalog(tables.files, plan), area.path("catalog"), ["workspace_id"],
@@ -142,7 +141,6 @@ def repair_many_batched(
     file_types: Iterable[int] | None = IMAGE_FILE_TYPES,
     signatures: Iterable[Sequence[str]] = DEFAULT_SIGNATURES,
     max_name_length: int = MAX_NAME_LENGTH,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
     max_rounds: int | None = None,
 ) -> DataFrame:
     """Run all admitted requests in capped rounds of n files per job, until none is pending.
@@ -163,7 +161,7 @@ def repair_many_batched(
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"jobs still have pending files after {max_rounds} rounds")
-        listed = credited_files(tables, runnable, file_types, rows_per_task, files=catalog)
+        listed = credited_files(tables, runnable, file_types, files=catalog)
         new_rows = listed.join(worklist.select(*WORKLIST_KEY), WORKLIST_KEY, "left_anti").select(
             "workspace_id", "job_id", "file_id", "filename", "location", F.lit(PENDING).cast("int").alias("status")
         )

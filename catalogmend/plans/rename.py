@@ -19,7 +19,6 @@ from catalogmend.operators.candidates import dedupe_catalog, find_candidates
 from catalogmend.operators.headers import attach_headers
 from catalogmend.operators.outcomes import plan_columns
 from catalogmend.operators.scope import RepairRequest, saved_search_scope
-from catalogmend.operators.skew import DEFAULT_ROWS_PER_TASK
 from catalogmend.schemas import (
     CATALOG_KEY,
     IMAGE_FILE_TYPES,
@@ -41,7 +40,6 @@ def build_rename_plan(
     on_unknown: str = "dot",
     max_name_length: int = MAX_NAME_LENGTH,
     worklist: DataFrame | None = None,
-    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """The (unwritten) rename plan of one request.
 
@@ -50,7 +48,7 @@ def build_rename_plan(
     """
     scope = saved_search_scope(tables.documents, tables.searches, request.workspace_id, request.search_id)
     cands = find_candidates(
-        tables.files, scope, worklist, request.workspace_id, request.job_id, file_types, rows_per_task
+        tables.files, scope, worklist, request.workspace_id, request.job_id, file_types
     )
     with_headers = attach_headers(cands, tables.blobs)
     return plan_columns(with_headers, signatures, on_unknown, max_name_length).select(*PLAN_COLUMNS)

@@ -10,10 +10,11 @@ URIs (s3://, gs://, hdfs://, ...) go through ``pyarrow.fs``.
 
 from __future__ import annotations
 
+import errno
 import functools
+import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,38 +25,52 @@ from catalogmend.schemas import HEADER_BYTES, PATH_HEADERS
 DEFAULT_READ_THREADS = 16
 
 
-def _open_target(path: str, filesystems: dict):
-    """(file system, path inside it) for a URI, building each file system once per host.
+#: Tries of a read that fails for another reason than the path itself.
+READ_TRIES = 4
 
-    The first URI of a (scheme, host) pair is resolved by pyarrow, which also shows
-    whether the host is part of the inner path (object stores: bucket/key) or not
-    (hdfs: /path); later URIs of that pair reuse the file system and the rule.
-    Percent-encoded URIs are always resolved by pyarrow.
-    """
+# The path names no readable file: missing, a folder, forbidden, or no valid path at all.
+_NO_FILE = (FileNotFoundError, NotADirectoryError, IsADirectoryError, PermissionError, ValueError)
+
+
+def _split(path: str) -> tuple[str, str]:
+    """``(scheme://host/, rest)`` of a URI; the rest is taken literally, with any ``#``, ``?`` or ``%``."""
+    scheme, _, rest = path.partition("://")
+    host, _, inner = rest.partition("/")
+    return f"{scheme}://{host}/", inner
+
+
+def _add_filesystems(paths: list[str | None], filesystems: dict) -> None:
+    """Build the file system of each new scheme and host, and the path of its root."""
     from pyarrow import fs as pafs
 
-    parts = urlsplit(path)
-    key = (parts.scheme, parts.netloc)
-    if key in filesystems and "%" not in path:
-        fs, host_in_path = filesystems[key]
-        return fs, (parts.netloc + parts.path) if host_in_path else parts.path
-    fs, inner = pafs.FileSystem.from_uri(path)
-    if key not in filesystems:
-        filesystems[key] = (fs, bool(parts.netloc) and inner.startswith(parts.netloc))
-    return fs, inner
+    for root in {_split(p)[0] for p in paths if p and "://" in p} - filesystems.keys():
+        system, inner = pafs.FileSystem.from_uri(root)
+        filesystems[root] = (system, inner.rstrip("/") + "/")
 
 
 def _read_prefix(path: str, nbytes: int, filesystems: dict) -> bytes | None:
-    """First ``nbytes`` of the file, or None when it cannot be opened or read."""
-    try:
-        if "://" in path:
-            fs, inner = _open_target(path, filesystems)
-            with fs.open_input_stream(inner) as stream:
-                return stream.read(nbytes)
-        with open(path, "rb") as handle:
-            return handle.read(nbytes)
-    except (OSError, ValueError):
-        return None
+    """First ``nbytes`` of the file, or None when the path names no readable file.
+
+    Other errors, such as a timeout or throttling, say nothing about the file: the read is
+    tried again, and the last error is raised.
+    """
+    for attempt in range(READ_TRIES):
+        try:
+            if "://" in path:
+                root, inner = _split(path)
+                system, base = filesystems[root]
+                with system.open_input_stream(base + inner) as stream:
+                    return stream.read(nbytes)
+            with open(path, "rb") as handle:
+                return handle.read(nbytes)
+        except _NO_FILE:
+            return None
+        except OSError as error:
+            if error.errno == errno.ENAMETOOLONG:
+                return None
+            if attempt == READ_TRIES - 1:
+                raise
+            time.sleep(0.2 * 4**attempt)
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch], nbytes: int, threads: int) -> Iterator[pa.RecordBatch]:
@@ -63,6 +78,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch], nbytes: int, threads: int)
     with ThreadPoolExecutor(max_workers=threads) as pool:
         for batch in batches:
             paths = batch.column(0).to_pylist()
+            _add_filesystems(paths, filesystems)  # before the threads start, so none is built twice
             heads = list(pool.map(lambda p: _read_prefix(p, nbytes, filesystems), paths))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -96,5 +112,8 @@ def attach_path_headers(
     read_error true; an empty file gives an empty header.
     """
     heads = read_path_headers(rows, path_col, nbytes, threads).withColumnRenamed("path", "_read_path")
-    joined = rows.join(heads, rows[path_col] == heads["_read_path"], "left").drop("_read_path")
-    return joined.withColumn("read_error", F.coalesce(F.col("read_error"), F.lit(True)))
+    located = rows.where(F.col(path_col).isNotNull())
+    found = located.join(heads, located[path_col] == heads["_read_path"], "left").drop("_read_path")
+    # Rows without a path bypass the join, so they do not all meet in one task.
+    missing = rows.where(F.col(path_col).isNull()).select("*", F.lit(None).cast("binary").alias("header"), F.lit(True).alias("read_error"))
+    return found.unionByName(missing)

@@ -1,26 +1,15 @@
-"""Shared fixtures: one local Spark session, the table folders, and DuckDB views.
-
-``TEST_DATA_DIR`` names the folder holding the sf0.001, sf0.01 and sf0.1 table
-folders (and ``odd``, a small copy with nulls, repeated rows and repeated keys).
-"""
+"""Fixtures: one local Spark session, and a fresh folder for a test's files."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from catalogmend.session import ship_package
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SMALL = os.path.join(DATA_ROOT, "sf0.001")
-ODD = os.path.join(DATA_ROOT, "odd")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,49 +34,3 @@ def spark():
 def scratch_dir():
     """A fresh folder for one test's files."""
     return tempfile.mkdtemp(prefix="catalogmend-test-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with every table of ``folder`` as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
-    return con
-
-
-def norm(value):
-    """A comparable text form of a value from Spark or DuckDB."""
-    if value is None:
-        return None
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return "0x" + bytes(value).hex()
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None).isoformat()
-    if hasattr(value, "isoformat"):
-        return value.isoformat()
-    return value
-
-
-def spark_rows(df, columns=None) -> Counter:
-    cols = columns or df.columns
-    return Counter(tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect())
-
-
-def duck_rows(con, sql: str, columns) -> Counter:
-    rel = con.execute(sql)
-    names = [d[0] for d in rel.description]
-    idx = [names.index(c) for c in columns]
-    return Counter(tuple(norm(r[i]) for i in idx) for r in rel.fetchall())
-
-
-def assert_same_rows(actual: Counter, expected: Counter):
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )

@@ -7,12 +7,15 @@ SQL on DuckDB, then credits every file to the request with the smallest
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 
 import pytest
-from conftest import ODD, SMALL, assert_same_rows, duck, norm, spark_rows
+from table_compare import ODD, SMALL, assert_same_rows, duck, norm, spark_rows
 
 from catalogmend import jobs, reference_sql
+from catalogmend.operators.scope import collect_runnable, document_owners, request_scope
 
 PLAN_COLUMNS = ["workspace_id", "job_id", "file_id", "filename", "location", "header_hex", "extension",
                 "new_filename", "outcome"]
@@ -154,15 +157,21 @@ def test_batched_rounds_match_one_pass(spark, n):
     assert_same_rows(spark_rows(got), expected)
 
 
-def test_request_scope_in_groups(spark, case, monkeypatch):
-    from catalogmend.operators import scope as scope_module
-
-    folder, _con, _credited, scopes = case
-    monkeypatch.setattr(scope_module, "PREDICATES_PER_SCAN", 3)
-    monkeypatch.setattr(scope_module, "BROADCAST_REQUESTS", 0)
-    expected = Counter((ws, job, doc) for (ws, job), docs in scopes.items() for doc in docs)
-    got = spark_rows(jobs.run_request_scope(spark, folder), ["workspace_id", "job_id", "document_id"])
-    assert_same_rows(got, expected)
-    credited = spark_rows(jobs.run_assign_shared_files(spark, folder), ["workspace_id", "file_id", "job_id", "jobs"])
-    expected_credit = Counter((ws, fid, rec["job_id"], n) for (ws, fid), (rec, n) in case[2].items())
-    assert_same_rows(credited, expected_credit)
+def test_earliest_request_in_a_repeated_hour(spark):
+    """In autumn New York's clock shows 01:30 twice; the order of instants decides."""
+    zone = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        requests = spark.sql(
+            "SELECT 1 workspace_id, job_id, 1 search_id, timestamp_micros(us) created_on FROM VALUES"
+            " (7, 1730611800000000), (3, 1730614200000000) AS t(job_id, us)"  # 05:30 and 06:10 UTC
+        )
+        searches = spark.sql("SELECT 1 workspace_id, 1 search_id, 'true' predicate")
+        runnable = collect_runnable(requests, searches)
+        documents = spark.sql("SELECT 1 workspace_id, 5L document_id")
+        owner = document_owners(request_scope(documents, runnable), runnable).first()
+        assert (owner["job_id"], owner["jobs"]) == (7, 2)
+    finally:
+        os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+        time.tzset()

@@ -1,27 +1,40 @@
-"""Skew-safe joins and ranking give the same rows as their plain forms."""
+"""Hot keys are split over tasks, and distributed ranking equals the plain form."""
 
 from __future__ import annotations
 
-from conftest import SMALL, assert_same_rows, spark_rows
+from table_compare import SMALL, assert_same_rows, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catalogmend import jobs
 from catalogmend.operators import estimates
+from catalogmend.operators.candidates import find_candidates
 from catalogmend.operators.ranking import rank_within
-from catalogmend.operators.skew import balanced_join, hot_keys
-
-
-def test_balanced_join_equals_plain_join(spark):
-    tables = jobs.open_tables(spark, SMALL)
-    files = tables.files
-    docs = tables.documents.dropDuplicates(["workspace_id", "document_id"])
-    keys = ["workspace_id", "document_id"]
-    assert hot_keys(files, keys, rows_per_task=20), "the catalog should have documents with many files"
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = balanced_join(files, docs, keys, how, ["file_id"], rows_per_task=20, max_fan=8)
-        plain = files.join(docs, keys, how)
-        assert_same_rows(spark_rows(salted, plain.columns), spark_rows(plain))
+
+
+def test_hot_document_is_split(spark):
+    """One document owns a large share of the files; its rows go to several tasks of the join."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        files = spark.range(200_000).selectExpr(
+            "1 workspace_id", "id file_id", "IF(id % 10 < 7, 0, id) document_id", "1 file_type", "uuid() filename", "uuid() location"
+        )
+        scope = files.select("workspace_id", "document_id").distinct()
+        found = find_candidates(files.repartition(16), scope, None, 1, 1)
+        assert len(found.collect()) == 200_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_rank_within_equals_row_number(spark):

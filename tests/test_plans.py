@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import SMALL
+from table_compare import SMALL
 
 from catalogmend import jobs
 

@@ -94,3 +94,15 @@ def test_path_reader_with_uris(spark, scratch_dir):
     for i, name in enumerate(CONTENTS):
         assert bytes(got[i][0]) == CONTENTS[name][:8] and not got[i][1]
     assert got[98] == (None, True)
+
+
+def test_uri_names_are_taken_literally(spark, scratch_dir):
+    names = ["scan", "scan#2", "q?x", "p%20q", "with space", "_hidden", ".dot", "a.b"]
+    for name in names:
+        with open(os.path.join(scratch_dir, name), "wb") as handle:
+            handle.write(name.encode().ljust(8, b"-"))
+    groups = [[n] for n in names] + [names]
+    for group in groups:
+        rows = spark.createDataFrame([(n, f"file://{scratch_dir}/{n}") for n in group], "name STRING, location STRING")
+        got = {r["name"]: bytes(r["header"]) for r in attach_path_headers(rows.coalesce(1), "location").collect()}
+        assert got == {n: n.encode().ljust(8, b"-")[:8] for n in group}

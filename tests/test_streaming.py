@@ -10,7 +10,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
-from conftest import SMALL, assert_same_rows, spark_rows
+from table_compare import SMALL, assert_same_rows, spark_rows
 
 from catalogmend import jobs
 from catalogmend.operators import validation

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import ODD, assert_same_rows, duck, spark_rows
+from table_compare import ODD, assert_same_rows, duck, spark_rows
 
 from catalogmend import jobs
 from catalogmend.operators import validation
