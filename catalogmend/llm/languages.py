@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalogmend.llm.tables import sample
 from catalogmend.llm.words import CHUNK_BYTES, word_bounds
 from catalogmend.session import ship_package
 
@@ -170,19 +171,15 @@ def _pieces(text: bytes) -> list[bytes]:
 
 
 def fit_languages(labelled: DataFrame, text_col="text", lang_col="lang", max_rows: int = 6000) -> LanguageModel:
-    """Learn from at most ``max_rows`` rows that have a text and a language.
+    """Learn from about ``max_rows`` rows that have a text and a language, as many of each language.
 
-    The sample is fixed by a hash of the text and holds about as many rows of each language.
+    See ``tables.sample`` for the choice of rows.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    rows = sorted(tuple(r) for r in sample(usable, max_rows, by=lang_col).select(lang_col, text_col).collect())
+    if not rows:
         raise ValueError("no row has both a text and a language to learn from")
-    sizes = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))
-    # A random number times the language's size: the smallest ones are spread evenly over languages.
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.element_at(sizes, F.col("lang"))
-    sample = rows.orderBy(draw, "text").limit(max_rows).collect()
-    return LanguageModel.fit([r["text"] for r in sample], [r["lang"] for r in sample])
+    return LanguageModel.fit([text for _, text in rows], [lang for lang, _ in rows])
 
 
 def detect_languages(documents: DataFrame, model: LanguageModel, text_col="text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
