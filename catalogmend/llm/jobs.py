@@ -71,7 +71,7 @@ def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     labels = read(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
-    network = quality.fit_quality(documents.join(labels, "doc_id"))
+    network = quality.fit_quality(documents, labels)
     return quality.score_quality(documents, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogmend.llm.tables import sample
 from catalogmend.session import ship_package
 
 _TOKEN = re.compile(
@@ -121,9 +122,9 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def fit_tag_weights(pages: DataFrame, html_col="html", max_rows: int = 1000) -> dict[str, float]:
-    """Learn from at most ``max_rows`` pages that mark an article, picked by a hash of the page."""
-    marked = pages.select(F.col(html_col).alias("html")).where(F.lower("html").contains("<article"))
-    return learn_tag_weights([r["html"] for r in marked.orderBy(F.xxhash64("html"), "html").limit(max_rows).collect()])
+    """Learn from about ``max_rows`` pages that mark an article; see ``tables.sample``."""
+    marked = pages.where(F.lower(F.col(html_col)).contains("<article")).withColumn("_marked", F.lit(True))
+    return learn_tag_weights([r[0] for r in sample(marked, max_rows, by="_marked").select(html_col).collect()])
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col="html", keep=("page_id", "url")) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogmend.llm.tables import sample
 from catalogmend.session import ship_package
 
 #: Bytes under one filter, bytes between two filter places, and bytes of text in a chunk.
@@ -102,17 +103,22 @@ class QualityNetwork:
                     w -= rate * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
 
 
-def fit_quality(labelled: DataFrame, text_col="text", label_col="quality", max_rows: int = 4000, steps: int = 800, seed: int = 5) -> QualityNetwork:
-    """Learn from at most ``max_rows`` rows with a label 0 or 1, picked by a hash of the text.
+def fit_quality(
+    documents: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label_col="quality", max_rows: int = 4000, steps: int = 800, seed: int = 5
+) -> QualityNetwork:
+    """Learn from about ``max_rows`` labels 0 and 1 and the texts with their ids.
 
-    A NULL text counts as empty; a row without a label is left out.
+    See ``tables.sample`` for the choice of labels; they are few enough to be sent to the
+    documents, so no text is shuffled. A NULL text counts as empty; without labels every text
+    gets a score near a half.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(text, F.col(label_col).cast("int").alias("label"))
-    sample = rows.orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).collect()
+    usable = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
+    few = F.broadcast(sample(usable, max_rows, by="label"))
+    texts = documents.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = sorted((r["text"], r["label"]) for r in texts.join(few, id_col).select("text", "label").limit(4 * max_rows).collect())
     rng = np.random.default_rng(seed)
     network = QualityNetwork.fresh(size=8, filters=24, rng=rng)
-    network.train([r["text"].encode() for r in sample], [r["label"] for r in sample], steps, rng)
+    network.train([text.encode() for text, _ in rows], [label for _, label in rows], steps, rng)
     return network
 
 
