@@ -22,6 +22,9 @@ from catalogmend.session import ship_package
 
 UNKNOWN = "und"
 
+#: Language of all texts with letters when there was nothing to learn from (ISO 639: no code).
+UNCODED = "mis"
+
 # First bytes of the UTF-8 characters of each script: Latin, Greek, Cyrillic, Hebrew, Arabic,
 # Indic and Thai, Chinese and Japanese, Korean.
 SCRIPTS = ((0xC3, 0xCA), (0xCE, 0xCF), (0xD0, 0xD3), (0xD6, 0xD7), (0xD8, 0xDB), (0xE0, 0xE0), (0xE3, 0xE9), (0xEA, 0xED))
@@ -173,12 +176,11 @@ def _pieces(text: bytes) -> list[bytes]:
 def fit_languages(labelled: DataFrame, text_col="text", lang_col="lang", max_rows: int = 6000) -> LanguageModel:
     """Learn from about ``max_rows`` rows that have a text and a language, as many of each language.
 
-    See ``tables.sample`` for the choice of rows.
+    See ``tables.sample`` for the choice of rows. Without such rows the model knows one language, ``mis``.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = sorted(tuple(r) for r in sample(usable, max_rows, by=lang_col).select(lang_col, text_col).collect())
-    if not rows:
-        raise ValueError("no row has both a text and a language to learn from")
+    rows = rows or [(UNCODED, "")]
     return LanguageModel.fit([text for _, text in rows], [lang for lang, _ in rows])
 
 

@@ -53,17 +53,20 @@ def _fingerprints(shingle_words: int, seed: int):
         for batch in batches:
             values = [fingerprint(t, shingle_words, seed) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             signed = np.array(values, dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed)], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(signed)], names=["doc_id", "text_key", "fingerprint"])
 
     return run
 
 
 def simhash_fingerprints(documents: DataFrame, id_col="doc_id", text_col="text", shingle_words=3, seed=42) -> DataFrame:
-    """``doc_id, fingerprint`` (BIGINT, the 64 bits) for every row; a NULL text has no words."""
+    """``doc_id, text_key, fingerprint`` for every row; a NULL text has no words.
+
+    ``text_key`` is ``xxhash64`` of the text, and tells rows with the same id apart. The 64 bits
+    of the fingerprint are a BIGINT.
+    """
     ship_package(documents.sparkSession)
-    return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string")).mapInArrow(
-        _fingerprints(shingle_words, seed), "doc_id long, fingerprint long"
-    )
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"), F.xxhash64(text_col))
+    return texts.mapInArrow(_fingerprints(shingle_words, seed), "doc_id long, text_key long, fingerprint long")
 
 
 def _budget(max_bits: int, segments: int) -> int:
@@ -116,12 +119,13 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
 def simhash_groups(
     documents: DataFrame, id_col="doc_id", text_col="text", shingle_words=3, seed=42, max_bits=3
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row.
+    """``doc_id, text_key, fingerprint, component, component_id`` for every row.
 
     Documents are linked when their fingerprints differ in ``max_bits`` bits or fewer. A
     component is named by its smallest id. Equal fingerprints are handled as one, so a text
     copied many times costs one comparison. A row without an id is grouped like any other, but
-    never names a component; the component of a group without any id is NULL.
+    never names a component; ``component_id`` of a group without any id is NULL. ``component`` is
+    the smallest fingerprint of the group; it tells groups apart even if ids repeat.
     """
     prints = written(simhash_fingerprints(documents, id_col, text_col, shingle_words, seed), "simhash")
     first = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
@@ -132,5 +136,5 @@ def simhash_groups(
         "component", F.coalesce("component", "fingerprint")
     )
     names = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = written(members.join(names, "component").select("fingerprint", "component_id"), "simhash")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = written(members.join(names, "component").select("fingerprint", "component", "component_id"), "simhash")
+    return prints.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")

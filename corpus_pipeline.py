@@ -23,19 +23,25 @@ from catalogmend.llm.tables import read, written
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; a NULL ``lang`` becomes the predicted language."""
     model = languages.fit_languages(docs)
-    found = languages.detect_languages(docs, model, keep=tuple(docs.columns)).where(F.col("lang_pred") != languages.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # One struct column, so that no column of the documents can clash with the new ones.
+    rows = docs.select(F.struct("*").alias("document"))
+    found = languages.detect_languages(rows, model, text_col="document.text", keep=("document",))
+    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*(lang if c == "lang" else f"document.`{c}`" for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row per id.
+    """Keep one document of each group of near copies: the one with the smallest id.
 
-    Documents without an id cannot name a group; of these, one of each text stays.
+    Documents without an id come last. Exact repeats of a row count as one, and different texts
+    under one id are judged each by its own group.
     """
     groups = simhash.simhash_groups(docs)
-    first = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-copies")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    first = groups.groupBy("component").agg(F.min_by("text_key", F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("text_key"), F.min("doc_id").alias("doc_id"))
+    first = written(first.select(F.xxhash64("doc_id", "text_key").alias("_row_key")).distinct(), "first-copies")
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    kept = docs.withColumn("_row_key", row_key).join(first, "_row_key", "left_semi")
+    return kept.dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
