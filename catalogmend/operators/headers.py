@@ -1,4 +1,4 @@
-"""Leading bytes of each candidate's stored file, taken from the blob table.
+"""Leading bytes of each candidate's stored file, taken from the blob table or the file itself.
 
 The blob table holds a row for nearly every stored file, while the candidates
 are a small part of the catalog. So the blob table is first cut down to the
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from catalogmend.schemas import HEADER_BYTES
 from catalogmend.session import materialize
+from catalogmend.sources.paths import attach_path_headers
 
 
 def blob_headers(blobs: DataFrame, locations: DataFrame | None = None) -> DataFrame:
@@ -32,17 +33,20 @@ def blob_headers(blobs: DataFrame, locations: DataFrame | None = None) -> DataFr
 
 
 def attach_headers(
-    rows: DataFrame, blobs: DataFrame, location: str = "location", reuse_rows: bool = True
+    rows: DataFrame, blobs: DataFrame | None, location: str = "location", reuse_rows: bool = True
 ) -> DataFrame:
     """Add ``header``: first bytes of the blob at exactly the row's location.
 
-    NULL when the location is NULL or has no blob; empty for an empty file.
+    NULL when the location is NULL or has no blob; empty for an empty file. Without ``blobs``
+    the files themselves are opened at their locations, each once.
     ``rows`` feed three branches (the blob filter, the join and the rows without a
     location), so by default they are written once to the shared checkpoint folder
     first; pass ``reuse_rows=False`` when they are already a cheap read.
     """
     if reuse_rows:
         rows = materialize(rows)
+    if blobs is None:
+        return attach_path_headers(rows, location).drop("read_error")
     located = rows.where(F.col(location).isNotNull())
     wanted = located.select(F.col(location).alias("location")).distinct()
     heads = blob_headers(blobs, wanted)

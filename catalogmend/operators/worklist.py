@@ -105,7 +105,7 @@ def mark_batch(worklist: DataFrame, workspace_id: int, job_id: int, n: int = DEF
 
 def stage_results(
     worklist: DataFrame,
-    blobs: DataFrame,
+    blobs: DataFrame | None,
     workspace_id: int,
     job_id: int,
     signatures: Iterable[Sequence[str]] = DEFAULT_SIGNATURES,

@@ -40,13 +40,18 @@ def build_rename_plan(
     on_unknown: str = "dot",
     max_name_length: int = MAX_NAME_LENGTH,
     worklist: DataFrame | None = None,
+    scope: DataFrame | None = None,
 ) -> DataFrame:
     """The (unwritten) rename plan of one request.
 
+    ``scope`` lists the documents to repair (``workspace_id, document_id``); by default the
+    request's saved search picks them.
+
     With a ``worklist``, files already listed for the job are left out, as when
     new candidates are added to a resumed job.
     """
-    scope = saved_search_scope(tables.documents, tables.searches, request.workspace_id, request.search_id)
+    if scope is None:
+        scope = saved_search_scope(tables.documents, tables.searches, request.workspace_id, request.search_id)
     cands = find_candidates(
         tables.files, scope, worklist, request.workspace_id, request.job_id, file_types
     )

@@ -7,13 +7,13 @@ at a fresh path and read back, never written over the path it was read from.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogmend.schemas import CATALOG_SCAN_COLUMNS, FILE_BLOBS, TABLE_SCHEMAS, WORKLIST
+from catalogmend.schemas import CATALOG_SCAN_COLUMNS, TABLE_SCHEMAS
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,10 +40,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType, missing_ok: b
 
 @dataclass
 class CatalogTables:
-    """The six tables a repair reads, lazily loaded from one folder."""
+    """The six tables a repair reads, lazily loaded from one folder.
+
+    With ``headers_from_paths`` there is no blob table: jobs open each candidate's file at its
+    location and read its first bytes.
+    """
 
     spark: SparkSession
     tables_dir: str
+    headers_from_paths: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -56,6 +61,10 @@ class CatalogTables:
             )
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> CatalogTables:
+        """The same tables, but some given by name, such as ``file_catalog`` read from a database."""
+        return replace(self, _cache={**self._cache, **tables})
+
     @property
     def files(self) -> DataFrame:
         return self.table("file_catalog")
@@ -65,8 +74,8 @@ class CatalogTables:
         return self.table("case_documents")
 
     @property
-    def blobs(self) -> DataFrame:
-        return self.table("file_blobs")
+    def blobs(self) -> DataFrame | None:
+        return None if self.headers_from_paths else self.table("file_blobs")
 
     @property
     def worklist(self) -> DataFrame:
@@ -106,14 +115,6 @@ def blob_scan(blobs: DataFrame) -> DataFrame:
     return blobs.select("location", "content").distinct()
 
 
-def empty_worklist(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], WORKLIST)
-
-
-def empty_blobs(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FILE_BLOBS)
-
-
 def _normalize(path: str) -> str:
     p = path.rstrip("/")
     if p.startswith("file:"):
