@@ -163,13 +163,15 @@ def benchmark_leaks(
         "benchmark-suspects",
     )
     hits = suspicious.select("text_key", F.inline(F.arrays_zip("seeds", "places"))).toDF("text_key", "seed", "place")
-    candidates = (
+    # Written, so that adaptive execution can split a leaked text that has very many copies.
+    candidates = written(
         hits.join(known, "seed")
         .select("text_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
         .join(items.select("item_key", "item_id", "words"), "item_key")
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("candidates"))
+        .agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("candidates")),
+        "benchmark-candidates",
     )
     return (
         suspicious.select("doc_id", "text_key", "text")
