@@ -46,7 +46,7 @@ from catalogmend.operators.worklist import (
     stage_results,
     worklist_status_counts,
 )
-from catalogmend.plans import audits, batches, many
+from catalogmend.plans import audits, batches, followups, many
 from catalogmend.plans.rename import (
     build_rename_plan,
     catalog_audit,
@@ -388,6 +388,21 @@ def run_wrong_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.wrong_extensions(tables.files, tables.blobs)
 
 
+def run_storage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored files that are missing, and stored files that no catalog row names."""
+    tables = open_tables(spark, tables_dir)
+    return audits.storage_reconciliation(tables.files, tables.blobs)
+
+
+def run_finish_dotted_names(spark: SparkSession, tables_dir: str, signatures=EXTENDED_SIGNATURES) -> DataFrame:
+    """The plan that completes names left with a bare dot; the catalog of all workspaces is written too."""
+    tables, area = _run(spark, tables_dir, "finish-dotted-names")
+    inputs = tables.input_paths()
+    plan = write_snapshot(followups.dotted_names_plan(tables.files, tables.blobs, signatures), area.path("plan"), inputs=inputs)
+    write_snapshot(many.all_workspace_catalog(tables.files, plan), area.path("catalog"), ["workspace_id"], inputs)
+    return plan
+
+
 def run_recover_all_worklists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The work lists of all interrupted jobs after recovery."""
     tables, area = _run(spark, tables_dir, "recover-all")

@@ -37,3 +37,19 @@ def wrong_extensions(files: DataFrame, blobs: DataFrame) -> DataFrame:
     named = named.where("claimed IS NOT NULL").select(*CATALOG_KEY, "filename", "location", "claimed")
     shown = attach_headers(dedupe_catalog(named), blobs).withColumn("detected", detect_format(header_hex("header")))
     return shown.where("detected IN ('jpg', 'tif') AND detected != claimed").drop("header")
+
+
+def storage_reconciliation(files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Locations that only the catalog or only the storage knows.
+
+    ``problem`` is ``missing`` for a stored file that catalog rows name but that does not exist,
+    and ``unlisted`` for one that no row names; ``files`` counts the catalog files that name it.
+    """
+    named = files.where("location IS NOT NULL").select("location", *CATALOG_KEY).distinct()
+    named = named.groupBy("location").agg(F.count(F.lit(1)).alias("files"))
+    stored = blobs.where("location IS NOT NULL").select("location").distinct().withColumn("_stored", F.lit(True))
+    return (
+        named.join(stored, "location", "full")
+        .where("files IS NULL OR _stored IS NULL")
+        .select("location", F.when(F.isnull("files"), "unlisted").otherwise("missing").alias("problem"), F.coalesce("files", F.lit(0)).cast("long").alias("files"))
+    )
