@@ -103,11 +103,17 @@ def _suspicious(shared_filter):
 
 
 def best_stretch(same: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the most equal words, at least four fifths of them equal."""
+    """Start and end of the stretch with the most equal words, at least four fifths of them equal.
+
+    This is the longest stretch whose sum is not negative if an equal word counts 1 and another
+    one -4: a stretch with more equal words could be made longer still. It ends at equal words.
+    """
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    return int(np.argmin(total[: end + 1])), end
+    highest_after = np.maximum.accumulate(total[::-1])[::-1]
+    ends = np.searchsorted(-highest_after, -total, side="right") - 1
+    start = int(np.argmax(ends - np.arange(len(total))))
+    equal = np.flatnonzero(same[start : ends[start]])
+    return (start + int(equal[0]), start + int(equal[-1]) + 1) if len(equal) else (0, 0)
 
 
 def _compare(min_words: int, min_share: float):
