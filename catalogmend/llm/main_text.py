@@ -2,9 +2,10 @@
 
 A page is read as a row of words and tags. Words score positive and tags negative: little for
 tags that stand inside articles, much for tags of menus and lists of links. These weights are
-learned from pages that mark their article. One scan finds the region with the highest sum.
-Parts that are never main text, such as scripts, forms, adverts and comments, score negative
-and are left out of the region's text.
+learned from pages that mark their article. One scan finds the region with the highest sum,
+which then grows to the element around it, so that a list of links inside an article does not
+cut it. Parts that are never main text, such as scripts, forms, adverts and comments, do not
+score and are left out of the region's text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import html as references
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +38,8 @@ BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = ("article", "main")
+_CONTAINERS = frozenset((*_ARTICLE, "section", "div", "td"))
+_FRAMES = BLOCKS - frozenset("p h1 h2 h3 h4 h5 h6 li dt dd".split()) - _VOID
 
 #: Elements, and words in the names of elements, that never hold main text.
 LEFT_OUT = frozenset("nav footer aside form menu dialog head".split())
@@ -48,6 +52,15 @@ LEFT_OUT_NAMES = frozenset(
 UNKNOWN_TAG = -1.0
 
 
+class _Open:
+    """An element that is still open, and the words and linked words in it that are not left out."""
+
+    __slots__ = ("key", "name", "start", "left_out", "words", "linked")
+
+    def __init__(self, key, name: str, start: int, left_out: bool):
+        self.key, self.name, self.start, self.left_out, self.words, self.linked = key, name, start, left_out, 0, 0
+
+
 def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     if name in LEFT_OUT or name == "header" and not in_article:
         return True
@@ -56,66 +69,128 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     return any(LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", m[1].lower())) for m in _NAMES.finditer(attributes))
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """``(tag, text, left out)`` in page order; the tag is empty for text, closing tags start with ``/``."""
-    at, skipped, depth, article = 0, "", 0, 0
-    for match in _TOKEN.finditer(page):
-        if match.start() > at:
-            yield "", page[at : match.start()], bool(skipped)
-        at = match.end()
-        name = (match[3] or "").lower()
-        if not name:
-            continue
-        closing = bool(match[2])
-        if name in _ARTICLE:
-            article = max(0, article + (-1 if closing else 1))
-            skipped = "" if not closing else skipped  # an element left open ends where the article begins
-        if skipped:
-            if name == skipped and not match[4].endswith("/"):
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            yield f"/{name}" if closing else name, "", True
-            continue
-        if not closing and name not in _VOID and _left_out(name, match[4], article > 0):
-            skipped, depth = name, 1
-        yield f"/{name}" if closing else name, "", bool(skipped)
-    if at < len(page):
-        yield "", page[at:], bool(skipped)
+class Page:
+    """A page in page order.
+
+    ``tokens`` holds ``(tag, text, words, in a link)``; the tag is empty for text, closing tags
+    start with ``/``. ``left_out`` says which tokens are never main text, and ``containers``
+    lists ``(name, start, end)`` of the elements that can hold an article.
+    """
+
+    def __init__(self, page: str):
+        self.tokens, self.containers, self._skipped = [], [], []
+        self._stack, self._opened, self._in_link = [_Open("", "", 0, False)], Counter(), False
+        at = 0
+        for match in _TOKEN.finditer(page):
+            self._text(page[at : match.start()])
+            at = match.end()
+            if match[3]:
+                (self._end if match[2] else self._start)(match[3].lower(), match[4])
+        self._text(page[at:])
+        self._close(1)
+        self.left_out = [False] * len(self.tokens)
+        for start, end in self._skipped:
+            self.left_out[start:end] = [True] * (end - start)
+
+    def _text(self, text: str) -> None:
+        if text:
+            words = len(text.split())
+            self.tokens.append(("", text, words, self._in_link))
+            self._stack[-1].words += words
+            self._stack[-1].linked += words * self._in_link
+
+    def _start(self, name: str, attributes: str) -> None:
+        if name in _ARTICLE:  # a left-out element left open ends where the article begins
+            self._close(next((n for n, e in enumerate(self._stack) if e.left_out), len(self._stack)))
+        if name not in _VOID and not attributes.endswith("/"):
+            left_out = _left_out(name, attributes, any(self._opened[a] for a in _ARTICLE))
+            self._opened[key := self._key(name)] += 1
+            self._opened["frames"] += name in _FRAMES
+            self._stack.append(_Open(key, name, len(self.tokens), left_out))
+        self._in_link = name == "a" and "href" in attributes.lower() or self._in_link and name != "a"
+        self.tokens.append((name, "", 0, self._in_link))
+
+    def _end(self, name: str, _attributes: str) -> None:
+        self.tokens.append((f"/{name}", "", 0, self._in_link))
+        self._in_link = self._in_link and name != "a" and name not in _FRAMES
+        if self._opened[key := self._key(name)]:
+            self._close(next(n for n in range(len(self._stack) - 1, 0, -1) if self._stack[n].key == key))
+
+    def _key(self, name: str):
+        """Frames end all that is open in them; other elements are closed in their own frame only."""
+        return name if name in _FRAMES else (self._opened["frames"], name)
+
+    def _close(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            element = self._stack.pop()
+            self._opened[element.key] -= 1
+            self._opened["frames"] -= element.name in _FRAMES
+            if element.left_out:
+                self._skipped.append((element.start, len(self.tokens)))
+                continue
+            self._stack[-1].words += element.words
+            self._stack[-1].linked += element.linked
+            if element.name in _CONTAINERS:
+                self.containers.append((element.name, element.start, len(self.tokens)))
 
 
 def learn_tag_weights(pages: list[str]) -> dict[str, float]:
     """Weight of each tag from pages that mark exactly one article.
 
     A tag seen only inside articles costs a tenth of a word, one seen only outside three words.
+    Tags of left-out parts do not count: links and lists of a menu say nothing about those of a text.
     """
     inside, outside = Counter(), Counter()
-    for page in pages:
-        found = list(tokens(page))
-        marks = [n for n, (tag, _, _) in enumerate(found) if tag in ("article", "/article")]
+    for page in map(Page, pages):
+        marks = [n for n, token in enumerate(page.tokens) if token[0] in ("article", "/article")]
         if len(marks) == 2:
-            for n, (tag, _, _) in enumerate(found):
-                if tag:
+            for n, (tag, *_) in enumerate(page.tokens):
+                if tag and not page.left_out[n]:
                     (inside if marks[0] < n < marks[1] else outside)[tag] += 1
     return {t: -0.1 - 2.9 * (outside[t] + 0.1) / (inside[t] + outside[t] + 0.2) for t in {*inside, *outside}}
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
+def _widened(page: Page, start: int, end: int) -> tuple[int, int]:
+    """The region with all of the element that holds most of its words.
+
+    That is the outermost article, else the outermost ``main``, else the smallest other
+    container. The last can hold menus too, so links at its edges stay out.
+    """
+    words = [0, *accumulate(0 if out else token[2] for token, out in zip(page.tokens, page.left_out))]
+    around = [c for c in page.containers if 2 * (words[max(start, min(c[2], end))] - words[min(end, max(c[1], start))]) > words[end] - words[start]]
+    for name in _ARTICLE:
+        if marked := [c for c in around if c[0] == name]:
+            _, first, last = max(marked, key=lambda c: c[2] - c[1])
+            return min(start, first), max(end, last)
+    if around:
+        _, first, last = min(around, key=lambda c: c[2] - c[1])
+        texts = [n for n in range(first, last) if page.tokens[n][2] and not page.tokens[n][3] and not page.left_out[n]]
+        if texts:
+            return min(start, texts[0]), max(end, texts[-1] + 1)
+    return start, end
+
+
+def main_text(html: str | None, weights: dict[str, float]) -> str:
     """Text of the best region: blocks joined by line feeds, white space inside them made one space."""
-    found = list(tokens(page or ""))
+    page = Page(html or "")
     total = best = 0.0
     start, region = 0, (0, 0)
-    for n, (tag, text, left_out) in enumerate(found):
-        words = len(text.split())
-        total += weights.get(tag, UNKNOWN_TAG) if tag else -words if left_out else words
+    for n, (tag, _, words, _) in enumerate(page.tokens):
+        if page.left_out[n]:
+            continue
+        total += weights.get(tag, UNKNOWN_TAG) if tag else words
         if total <= 0:
             total, start = 0.0, n + 1
         elif total > best:
             best, region = total, (start, n + 1)
+    if best:
+        region = _widened(page, *region)
     blocks = [[]]
-    for tag, text, left_out in found[slice(*region)]:
+    for n in range(*region):
+        tag, text, *_ = page.tokens[n]
         if tag.lstrip("/") in BLOCKS:
             blocks.append([])
-        elif not tag and not left_out:
+        elif not tag and not page.left_out[n]:
             blocks[-1].append(text)
     lines = (" ".join(references.unescape("".join(b)).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
