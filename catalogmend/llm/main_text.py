@@ -30,7 +30,7 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -39,9 +39,11 @@ BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = ("article", "main")
 _CONTAINERS = frozenset((*_ARTICLE, "section", "div", "td"))
-_FRAMES = BLOCKS - frozenset("p h1 h2 h3 h4 h5 h6 li dt dd".split()) - _VOID
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FRAMES = BLOCKS - _HEADINGS - frozenset("p li dt dd".split()) - _VOID
+_NEVER_NAMED = _HEADINGS.union(("html", "body"), _ARTICLE)
 
-#: Elements, and words in the names of elements, that never hold main text.
+#: Elements that never hold main text, and names of elements that rarely do.
 LEFT_OUT = frozenset("nav footer aside form menu dialog head".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -49,24 +51,39 @@ LEFT_OUT_NAMES = frozenset(
     "promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words of names that leave out a part of any size if the name is a class.
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
+
+#: Words from which a part with another name on the list is left out only if half of them are links.
+LARGE_PART = 50
+
 UNKNOWN_TAG = -1.0
 
 
 class _Open:
     """An element that is still open, and the words and linked words in it that are not left out."""
 
-    __slots__ = ("key", "name", "start", "left_out", "words", "linked")
+    __slots__ = ("key", "name", "start", "always_out", "named", "words", "linked")
+
+    def __init__(self, key, name: str, start: int, always_out: bool = False, named: bool = False):
+        self.key, self.name, self.start, self.always_out, self.named, self.words, self.linked = key, name, start, always_out, named, 0, 0
 
-    def __init__(self, key, name: str, start: int, left_out: bool):
-        self.key, self.name, self.start, self.left_out, self.words, self.linked = key, name, start, left_out, 0, 0
+    @property
+    def left_out(self) -> bool:
+        return self.always_out or self.named and (self.words < LARGE_PART or 2 * self.linked >= self.words)
 
 
-def _left_out(name: str, attributes: str, in_article: bool) -> bool:
-    if name in LEFT_OUT or name == "header" and not in_article:
-        return True
-    if name in ("html", "body", *_ARTICLE) or "=" not in attributes:
-        return False
-    return any(LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", m[1].lower())) for m in _NAMES.finditer(attributes))
+def _names(attributes: str) -> tuple[set[str], set[str]]:
+    """Names of an element that are on the list: its classes and roles, and its id and label."""
+    kinds, own = set(), set()
+    for match in _NAMES.finditer(attributes):
+        value = match[2].strip("\"' \t\r\n").lower()
+        if match[1].lower() in ("class", "role"):
+            kinds.update(value.split())
+        else:
+            own.add(value)
+    # A name of several words counts if all of them are on the list: cookie-banner, not related-work.
+    return tuple({n for n in names if LEFT_OUT_NAMES.issuperset(re.split("[-_]+", n))} for names in (kinds, own))
 
 
 class Page:
@@ -79,7 +96,7 @@ class Page:
 
     def __init__(self, page: str):
         self.tokens, self.containers, self._skipped = [], [], []
-        self._stack, self._opened, self._in_link = [_Open("", "", 0, False)], Counter(), False
+        self._stack, self._opened, self._in_link = [_Open("", "", 0)], Counter(), False
         at = 0
         for match in _TOKEN.finditer(page):
             self._text(page[at : match.start()])
@@ -101,12 +118,18 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _ARTICLE:  # a left-out element left open ends where the article begins
-            self._close(next((n for n, e in enumerate(self._stack) if e.left_out), len(self._stack)))
+            self._close(next((n for n, e in enumerate(self._stack) if e.always_out or e.named), len(self._stack)))
         if name not in _VOID and not attributes.endswith("/"):
-            left_out = _left_out(name, attributes, any(self._opened[a] for a in _ARTICLE))
+            always_out = name in LEFT_OUT or name == "header" and not any(self._opened[a] for a in _ARTICLE)
+            named = False
+            if "=" in attributes and name not in _NEVER_NAMED and not self._opened["headings"]:
+                kinds, own = _names(attributes)
+                always_out = always_out or any(ADVERTS.intersection(re.split("[-_]+", n)) for n in kinds)
+                named = bool(kinds or own)
             self._opened[key := self._key(name)] += 1
             self._opened["frames"] += name in _FRAMES
-            self._stack.append(_Open(key, name, len(self.tokens), left_out))
+            self._opened["headings"] += name in _HEADINGS
+            self._stack.append(_Open(key, name, len(self.tokens), always_out, named))
         self._in_link = name == "a" and "href" in attributes.lower() or self._in_link and name != "a"
         self.tokens.append((name, "", 0, self._in_link))
 
@@ -125,6 +148,7 @@ class Page:
             element = self._stack.pop()
             self._opened[element.key] -= 1
             self._opened["frames"] -= element.name in _FRAMES
+            self._opened["headings"] -= element.name in _HEADINGS
             if element.left_out:
                 self._skipped.append((element.start, len(self.tokens)))
                 continue
