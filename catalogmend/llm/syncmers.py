@@ -2,8 +2,9 @@
 
 A run of characters is a closed syncmer if the smallest of its inner substrings is its first
 or its last. That depends on the run alone, so the same passage gives the same anchors
-wherever it stands. The fingerprint keeps, for each of a number of bins, the smallest hash of
-the anchors in it.
+wherever it stands. ``document_anchors`` lists them all with their places, so that shared
+passages can be matched by place. The fingerprint is a digest of them: for each of a number of
+bins it keeps the smallest hash of the anchors in it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalogmend.llm.words import _Powers, mix, segment_hashes, sliding
 from catalogmend.session import ship_package
@@ -91,3 +93,36 @@ def add_fingerprints(documents: DataFrame, text_cols: dict[str, str], keep: list
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *prints], names=[*keep, *text_cols])
 
     return rows.mapInArrow(run, schema)
+
+
+def document_anchors(documents: DataFrame, text_col="text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``anchor, place``: one row per anchor of each text.
+
+    ``anchor`` is the hash of its characters and ``place`` its first character, from 0. Texts that
+    share a passage of ``LENGTH`` characters or more share the anchors in it, at places that differ
+    by the same number. NULL and empty texts have no rows, and repeated rows keep theirs.
+    """
+    ship_package(documents.sparkSession)
+    rows = documents.select(*keep, F.col(text_col).cast("string").alias("_text_to_anchor"))
+    schema = T.StructType(rows.schema.fields[:-1]).add("anchor", "long").add("place", "long")
+
+    def rows_of(batch: pa.RecordBatch, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        owners, places, hashes = zip(*found)
+        at = pa.array(np.repeat(owners, [len(p) for p in places]))
+        columns = [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places).astype(np.int64))]
+        return pa.RecordBatch.from_arrays([*(c.take(at) for c in batch.columns[:-1]), *columns], names=schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for n, text in enumerate(batch.column(batch.num_columns - 1)):
+                for places, hashes in anchors(text.as_py() or ""):
+                    found.append((n, places, hashes))
+                    size += len(places)
+                    if size >= _PIECE:
+                        yield rows_of(batch, found)
+                        found, size = [], 0
+            if found:
+                yield rows_of(batch, found)
+
+    return rows.mapInArrow(run, schema)
