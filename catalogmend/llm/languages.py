@@ -7,6 +7,7 @@ scores is best, less a penalty for each switch of language. Mixed texts so fall
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -110,10 +111,22 @@ class LanguageModel:
         return labels
 
 
+#: Words without any letter; the same separators as in ``words``.
+_NO_LETTER = re.compile(r"(?<![^ \t-\r])(?:[^\w \t-\r]|[\d_])+(?![^ \t-\r])")
+
+
+def _scorable(text: str) -> bytes:
+    """The text in lower case; digits and signs of a script do not pass for its letters."""
+    text = text.lower()
+    if not text.isascii():
+        text = _NO_LETTER.sub(lambda word: word[0].encode("ascii", "replace").decode(), text)
+    return text.encode()
+
+
 def _groups(texts: list[str | None]) -> Iterator[list[bytes]]:
     group, size = [], 0
     for text in texts:
-        data = (text or "").lower().encode()
+        data = _scorable(text or "")
         if group and size + len(data) > 4 * CHUNK_BYTES:
             yield group
             group, size = [], 0
@@ -147,8 +160,7 @@ def _detect(shared_model):
                 labels = model.label(scores, offsets)
                 for n, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                     own = np.bincount(labels[a:b][lettered[a:b]], minlength=1)
-                    text = texts[len(found)]
-                    if not own.sum() and not (text and any(map(str.isalpha, text))):
+                    if not any(map(str.isalpha, texts[len(found)] or "")):
                         found.append(UNKNOWN), shares.append(0.0), spans.append([])
                         continue
                     best = int(own.argmax())
