@@ -22,6 +22,9 @@ from catalogmend.session import ship_package
 #: Word positions that count (1) and are ignored (0).
 MASKS = ("11101011", "110110111", "1110010111")
 
+#: Items of fewer words get masks of their own; at most one of their words may differ.
+SHORT_ITEM = 10
+
 #: Bits of the filter that every task gets: 8 MB, whatever the size of the benchmark.
 FILTER_BITS = 1 << 26
 
@@ -38,12 +41,23 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def short_masks(n_words: int) -> list[str]:
+    """Masks that find every passage of an item of so many words: all of them, or all but each one.
+
+    Four fifths of the words must be equal, so below five words none may differ.
+    """
+    if not 0 < n_words < SHORT_ITEM:
+        return []
+    every = "1" * n_words
+    return [every] if n_words < 5 else [every[1:], *(every[:n] + "0" + every[n + 1 :] for n in range(1, n_words - 1))]
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, found, places = [], [], []
         for text in batch.column(1).cast(pa.binary()).to_pylist():
             hashes = word_hashes(text.lower())
-            per_mask = [seeds(hashes, m) for m in MASKS]
+            per_mask = [seeds(hashes, m) for m in (*MASKS, *short_masks(len(hashes)))]
             words.append(hashes.view(np.int64))
             found.append(np.concatenate(per_mask).view(np.int64))
             places.append(np.concatenate([np.arange(len(s), dtype=np.int32) for s in per_mask]))
@@ -67,7 +81,7 @@ def _benchmark_filter(seed_rows: DataFrame) -> np.ndarray:
     return table
 
 
-def _suspicious(shared_filter):
+def _suspicious(shared_filter, masks: list[str]):
     """Texts with a seed that may be in the benchmark, with these seeds and their places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +91,7 @@ def _suspicious(shared_filter):
             for texts in batched(batch.column(1).cast(pa.binary()).to_pylist()):
                 hashes, offsets = hash_texts([t.lower() for t in texts])
                 hits, starts = [], []
-                for mask in MASKS:
+                for mask in masks:
                     values = seeds(hashes, mask)
                     known = np.ones(len(values), dtype=bool)
                     for bit in _filter_bits(values):
@@ -128,8 +142,10 @@ def _compare(min_words: int, min_share: float):
                     same = item[low:high] == hashes[shift + low : shift + high]
                     start, end = best_stretch(same)
                     equal = int(same[start:end].sum())
-                    if equal >= min(min_words, min_share * len(item)) and equal > best.get(candidate["item_id"], (0,))[0]:
-                        best[candidate["item_id"]] = (equal, len(item), shift + low + start, shift + low + end)
+                    if equal >= min(min_words, min_share * len(item)):
+                        found = (equal, len(item), shift + low + start, shift + low + end)
+                        # Of equally good passages the first one, whatever the order of the candidates.
+                        best[candidate["item_id"]] = max(best.get(candidate["item_id"], found), found, key=lambda f: (f[0], -f[2], f[1]))
                 out += [(doc_id, text_key, item_id, *found) for item_id, found in best.items()]
             names = ["doc_id", "text_key", "item_id", "equal_words", "item_words", "start_word", "end_word"]
             columns = zip(*out) if out else [[]] * len(names)
@@ -147,7 +163,8 @@ def benchmark_leaks(
     them equal apart from the case of A-Z. It counts from ``min_words`` equal words, or
     ``min_share`` of a shorter item. Returns one row per document and item: ``doc_id, text_key``
     (a hash of the text), ``item_id, equal_words, item_words, start_word, end_word`` of the best
-    passage. NULL texts match nothing, and neither do items shorter than the shortest mask.
+    passage. NULL texts and items without words match nothing. An item of a single word matches
+    every document that has the word.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -162,9 +179,11 @@ def benchmark_leaks(
     known = known.toDF("item_key", "seed", "item_place")
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     table = spark.sparkContext.broadcast(_benchmark_filter(known))
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < SHORT_ITEM).distinct().collect()
+    masks = sorted({*MASKS, *(mask for (n,) in short for mask in short_masks(n))})
     suspicious = written(
         docs.where("text IS NOT NULL").mapInArrow(
-            _suspicious(table), "doc_id long, text string, text_key long, seeds array<long>, places array<int>"
+            _suspicious(table, masks), "doc_id long, text string, text_key long, seeds array<long>, places array<int>"
         ),
         "benchmark-suspects",
     )
