@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmend.llm import languages, leaks, main_text, mixing, passages, quality, secrets, simhash
+from catalogmend.llm import languages, leaks, main_text, mixing, passages, personal_data, quality, secrets, simhash
 from catalogmend.llm.tables import read
 
 
@@ -46,6 +46,25 @@ def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the personal data found, counted by kind and listed as ``kind:start:end``, with scores."""
+    found = personal_data.find_personal_data(read(spark, tables_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(*kinds):
+        return F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in personal_data.ALWAYS),
+        F.sha2(listed(of_kind(*personal_data.ALWAYS)), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+        F.transform("personal_data", lambda s: s["score"]).alias("scores"),
+    )
+
+
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many of its words the mix takes, beside its source's size and target."""
     return mixing.mix_sources(read(spark, tables_dir, "documents")).select(
