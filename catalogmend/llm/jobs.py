@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmend.llm import languages, leaks, main_text, mixing, passages, personal_data, quality, secrets, simhash
+from catalogmend.llm import filter_audit, languages, leaks, main_text, mixing, passages, personal_data, quality, secrets, simhash
 from catalogmend.llm.tables import read
 
 
@@ -65,6 +65,11 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, order of five filters and step: what the step removes, and what it would have removed alone."""
+    return filter_audit.filter_interactions(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many of its words the mix takes, beside its source's size and target."""
     return mixing.mix_sources(read(spark, tables_dir, "documents")).select(
