@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogmend.llm.tables import written
-from catalogmend.llm.term_matrix import FREQUENT_SHARE, row_totals, term_matrix
+from catalogmend.llm.term_matrix import row_totals, term_matrix
 
 #: Filters by the condition on which a document fails: few words, few distinct words, many
 #: capitals, signs of code or tables, and a text that a document with a smaller id has too.
 FILTERS = "ABCDE"
 
 
-def filter_failures(documents: DataFrame, frequent_share: int = FREQUENT_SHARE) -> DataFrame:
+def filter_failures(documents: DataFrame) -> DataFrame:
     """``doc_id, part, fails, documents``: how many documents of each kind fail which filters.
 
     Bit n of ``fails`` belongs to the n-th filter. A NULL text is empty and a NULL ``lang`` the
@@ -32,15 +32,14 @@ def filter_failures(documents: DataFrame, frequent_share: int = FREQUENT_SHARE)
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"),
         F.unhex(F.sha2(text, 256)).alias("text_key"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3 * F.char_length(text).cast("long")).alias("capitals"),
+        (100 * F.char_length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long") > 3 * F.char_length(text).cast("long")).alias("capitals"),
         text.rlike("[#$%&*|]").alias("signs"),
     )
-    rows, shards, _words = term_matrix(documents, keep=keep, frequent_share=frequent_share)
-    words, distinct = F.coalesce("words", F.lit(0)), F.coalesce("distinct_words", F.lit(0))
-    conditions = (words < 200, 100 * distinct < 50 * words, F.col("capitals"), F.col("signs"))
+    rows, shards, _words = term_matrix(documents, keep=keep)
+    conditions = (F.col("words") < 200, 100 * F.col("distinct_words") < 50 * F.col("words"), F.col("capitals"), F.col("signs"))
     fails = sum(F.when(condition, 1 << n).otherwise(0) for n, condition in enumerate(conditions))
     # Repeated rows collapse here, so that no document id is frequent in the joins that follow.
-    judged = rows.join(row_totals(shards), "row", "left").groupBy("doc_id", "part", "text_key", fails.alias("fails")).agg(F.count("*").alias("documents"))
+    judged = rows.join(row_totals(shards), "row").groupBy("doc_id", "part", "text_key", fails.alias("fails")).agg(F.count("*").alias("documents"))
     judged = written(judged, "judged-documents")
     first = judged.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     is_copy = F.col("doc_id").isNotNull() & F.col("first").isNull()
@@ -49,7 +48,7 @@ def filter_failures(documents: DataFrame, frequent_share: int = FREQUENT_SHARE)
     )
 
 
-def filter_interactions(documents: DataFrame, labels: DataFrame, frequent_share: int = FREQUENT_SHARE) -> DataFrame:
+def filter_interactions(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """What each step of each order of the filters does, per part of the corpus (``lang``).
 
     ``part, filter_order, step`` name the step; its filter is that letter of the order. Counts of
@@ -63,7 +62,7 @@ def filter_interactions(documents: DataFrame, labels: DataFrame, frequent_share:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
     )
     flags = [F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("good", "toxic")]
-    kinds = filter_failures(documents, frequent_share).join(by_id, "doc_id", "left").groupBy("part", "fails", *flags).agg(F.sum("documents").alias("documents"))
+    kinds = filter_failures(documents).join(by_id, "doc_id", "left").groupBy("part", "fails", *flags).agg(F.sum("documents").alias("documents"))
     # A step depends on its filter and on the set of filters before it, not on their order.
     steps = (
         kinds.withColumn("before", F.explode(F.sequence(F.lit(0), F.lit((1 << len(FILTERS)) - 1))))

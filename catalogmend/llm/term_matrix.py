@@ -1,150 +1,102 @@
 """A sparse document-term matrix of a whole corpus, with one dictionary for all documents.
 
-The dictionary numbers every distinct word. Documents become rows of word numbers and counts,
-kept in shards of compressed sparse rows. Words with a fair share of all occurrences are few,
-whatever the size of the corpus, so every task gets them and encodes them where the text lies.
-The other words get their numbers by a join; none of them is common enough to overload a task.
+Each task keeps its documents as compressed sparse rows whose entries point into a word list of
+their own. These lists are far shorter than the texts, so only they are shuffled, into the
+dictionary of all words. A word's number in it is a hash of the word, so that shards need no join
+to be encoded; the few words that share a hash get other numbers.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalogmend.llm.tables import written
 from catalogmend.session import ship_package
 
-#: A word is frequent from one in so many occurrences on; so there are at most as many frequent words.
-FREQUENT_SHARE = 1 << 16
-
-#: Bytes of the longest word in the dictionary; a digest stands for a longer one.
-LONGEST_WORD = 64
-
-#: Entries of a shard, apart from the last document's.
-SHARD_ENTRIES = 1 << 18
-
-#: Distinct words that a task counts before it hands the counts on.
-COUNTED_WORDS = 1 << 20
-
-SHARD = "rows array<long>, row_starts array<int>, word_ids array<long>, counts array<int>"
-_LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
-_OTHERS = pa.list_(pa.struct([("row", pa.int64()), ("word", pa.binary()), ("count", pa.int32())]))
-
-
-def count_words(text: bytes | None) -> Counter:
-    """Occurrences of each word; white space is space, tab, line feed, vertical tab, form feed and carriage return."""
-    counts = Counter((text or b"").split())
-    for word in [w for w in counts if len(w) > LONGEST_WORD]:
-        # No word holds a space, so a digest cannot be taken for one.
-        counts[b" " + hashlib.sha256(word).digest()] = counts.pop(word)
-    return counts
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flushed() -> pa.RecordBatch:
-        columns = [pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())]
-        total.clear()
-        return pa.RecordBatch.from_arrays(columns, names=["word", "count"])
-
-    total = Counter()
-    for batch in batches:
-        for text in batch.column(0):
-            total.update(count_words(text.as_py()))
-            if len(total) > COUNTED_WORDS:
-                yield flushed()
-    yield flushed()
-
-
-def dictionary(texts: DataFrame) -> DataFrame:
-    """``word, count, word_id`` of every distinct word in a one-column DataFrame of binary texts."""
-    ship_package(texts.sparkSession)
-    counts = texts.mapInArrow(_counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    return written(counts.withColumn("word_id", F.monotonically_increasing_id()), "dictionary")
-
-
-def _shard(rows: np.ndarray, row_starts: np.ndarray, word_ids: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
-    return [pa.array([values], kind) for values, kind in ((rows, _LONGS), (row_starts, _INTS), (word_ids, _LONGS), (counts, _INTS))]
-
-
-def _encode(shared_words):
-    """Shards of the frequent words, with the documents' kept columns and all other words as triples."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, row = shared_words.value, TaskContext.get().partitionId() << 33
-        for batch in batches:
-            first, starts, ids, counts, others = 0, [0], [], [], []
-            for n, text in enumerate(batch.column(1)):
-                for word, count in count_words(text.as_py()).items():
-                    if (word_id := number.get(word)) is None:
-                        others.append({"row": row + n - first, "word": word, "count": count})
-                    else:
-                        ids.append(word_id)
-                        counts.append(count)
-                starts.append(len(ids))
-                if len(ids) + len(others) > SHARD_ENTRIES or n == batch.num_rows - 1:
-                    rows = np.arange(row, row := row + n + 1 - first)
-                    kept = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), batch.column(0).slice(first, len(rows)))
-                    yield pa.RecordBatch.from_arrays(
-                        [kept, *_shard(rows, starts, ids, counts), pa.array([others], _OTHERS)],
-                        names=["documents", "rows", "row_starts", "word_ids", "counts", "others"],
-                    )
-                    first, starts, ids, counts, others = n + 1, [0], [], [], []
-
-    return run
-
-
-def _joined_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of (row, word_id, count) triples. A row can be in several of them, a triple in one."""
-    for batch in batches:
-        if batch.num_rows:
-            row, word_id, count = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            order = np.argsort(row, kind="stable")
-            rows, starts = np.unique(row[order], return_index=True)
-            columns = _shard(rows, np.append(starts, len(row)), word_id[order], count[order])
-            yield pa.RecordBatch.from_arrays(columns, names=["rows", "row_starts", "word_ids", "counts"])
-
-
-def term_matrix(documents: DataFrame, text_col: str = "text", keep: tuple = ("doc_id",), frequent_share: int = FREQUENT_SHARE) -> tuple[DataFrame, DataFrame, DataFrame]:
+#: Bytes of text in one shard; a longer text has a shard of its own.
+SHARD_BYTES = 1 << 24
+
+SHARD = "rows array<long>, row_starts array<int>, entries array<int>, counts array<int>, words array<string>"
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``SHARD_BYTES`` of text each."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + SHARD_BYTES, side="right")))
+        yield batch.slice(first, end - first)
+        first = end
+
+
+def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words are separated by space, tab, line feed, vertical tab, form feed and carriage return."""
+    row = TaskContext.get().partitionId() << 33
+    for part in (part for batch in batches for part in _parts(batch)):
+        found = pc.ascii_split_whitespace(part.column(1).fill_null(""))
+        words, owners = found.flatten(), pc.list_parent_indices(found)
+        is_word = pc.not_equal(words, "")
+        coded = words.filter(is_word).dictionary_encode()
+        # One number for each pair of a document and a word, sorted by document.
+        pairs = owners.filter(is_word).to_numpy().astype(np.int64) << 32 | coded.indices.to_numpy()
+        pairs, counts = np.unique(pairs, return_counts=True)
+        size = part.num_rows
+        starts = np.searchsorted(pairs, np.arange(size + 1) << 32)
+        numbers = [pa.array(n.astype(np.int32)) for n in (starts, pairs & 0xFFFFFFFF, counts)]
+        columns = [part.column(0), pa.array(np.arange(row, row + size)), *numbers, coded.dictionary]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+        yield pa.RecordBatch.from_arrays(lists, names=["documents", "rows", "row_starts", "entries", "counts", "words"])
+        row += size
+
+
+def _hashed(word: Column, bits: int) -> Column:
+    """An odd number from a hash of the word; even ones are left for words that share it."""
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - bits) * 2 + 1
+
+
+def term_matrix(documents: DataFrame, text_col: str = "text", keep: tuple = ("doc_id",), bits: int = 62) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(rows, shards, dictionary)`` of all documents; a NULL text has no words.
 
     ``rows`` has ``row``, the number of each document in the matrix, and the columns ``keep``.
-    ``shards`` has the columns ``SHARD``: entries from ``row_starts[n]`` up to ``row_starts[n + 1]``
-    belong to ``rows[n]``. The words of a row can be spread over several shards.
+    ``dictionary`` has ``word, word_id`` for every distinct word. ``shards`` has the columns
+    ``SHARD`` and ``word_ids``: entries from ``row_starts[n]`` up to ``row_starts[n + 1]`` belong to
+    ``rows[n]``, and an entry is a place in ``words`` and ``word_ids``. ``bits`` of the hash make
+    an id; with 62 of them, a dictionary of ten billion words has about ten pairs to renumber.
     """
-    spark = documents.sparkSession
-    binary = F.col(text_col).cast("string").cast("binary")
-    words = dictionary(documents.select(binary))
-    total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    is_frequent = F.col("count") * F.lit(frequent_share) >= F.lit(total)
-    number = {bytes(word): word_id for word, word_id in words.where(is_frequent).select("word", "word_id").collect()}
-    kept = documents.select(F.struct(*keep).alias("kept"), binary)
+    ship_package(documents.sparkSession)
+    kept = documents.select(F.struct(*keep).alias("kept"), F.col(text_col).cast("string"))
     schema = T.StructType().add("documents", T.ArrayType(kept.schema["kept"].dataType))
-    other = T.StructType().add("row", "long").add("word", "binary").add("count", "integer")
-    schema = T.StructType([*schema, *T._parse_datatype_string(SHARD), T.StructField("others", T.ArrayType(other))])
-    encoded = written(kept.mapInArrow(_encode(spark.sparkContext.broadcast(number)), schema), "term-matrix")
-    named = encoded.select(F.inline("others")).join(words.where(~is_frequent).select("word", "word_id"), "word")
-    shards = encoded.select("rows", "row_starts", "word_ids", "counts").unionAll(named.select("row", "word_id", "count").mapInArrow(_joined_shards, SHARD))
-    rows = encoded.select(F.explode(F.arrays_zip("rows", "documents")).alias("each")).select(F.col("each.rows").alias("row"), "each.documents.*")
-    return rows, shards, words
+    shards = written(kept.mapInArrow(_build_shards, T.StructType([*schema, *T._parse_datatype_string(SHARD)])), "term-matrix")
+    words = written(shards.select(F.explode("words").alias("word")).distinct().withColumn("hashed", _hashed(F.col("word"), bits)), "dictionary")
+    shared = words.groupBy("hashed").count().where("count > 1").select("hashed")
+    renumbered = [r[0] for r in words.join(shared, "hashed", "left_semi").select("word").collect()]
+    others = F.create_map(*(F.lit(x) for n, word in enumerate(sorted(renumbered)) for x in (word, 2 * n)))
+
+    def word_id(word: Column) -> Column:
+        own = _hashed(word, bits)
+        return F.coalesce(F.try_element_at(others, word).cast("long"), own) if renumbered else own
+
+    rows = shards.select(F.explode(F.arrays_zip("rows", "documents")).alias("each")).select(F.col("each.rows").alias("row"), "each.documents.*")
+    return rows, shards.drop("documents").withColumn("word_ids", F.transform("words", word_id)), words.select("word", word_id(F.col("word")).alias("word_id"))
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, starts, counts in zip(*(c.to_pylist() if n == 0 else c for n, c in enumerate(batch.columns))):
-            starts, before = np.asarray(starts.values), np.concatenate([[0], np.cumsum(np.asarray(counts.values), dtype=np.int64)])
-            columns = [pa.array(rows, pa.int64()), pa.array(np.diff(before[starts])), pa.array(np.diff(starts).astype(np.int64))]
+        for rows, starts, counts in zip(*batch.columns):
+            starts, before = starts.values.to_numpy(), np.concatenate([[0], np.cumsum(counts.values.to_numpy(), dtype=np.int64)])
+            columns = [rows.values, pa.array(np.diff(before[starts])), pa.array(np.diff(starts).astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=["row", "words", "distinct_words"])
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
     """``row, words, distinct_words``: the sum and the number of the entries of every row."""
-    sums = shards.select("rows", "row_starts", "counts").mapInArrow(_sums, "row long, words long, distinct_words long")
-    return sums.groupBy("row").agg(F.sum("words").alias("words"), F.sum("distinct_words").alias("distinct_words"))
+    return shards.select("rows", "row_starts", "counts").mapInArrow(_sums, "row long, words long, distinct_words long")

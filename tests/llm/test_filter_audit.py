@@ -21,31 +21,25 @@ def test_equals_reference_sql(spark, folder):
     tc.assert_same_rows(tc.spark_rows(got), expected)
 
 
-def test_result_does_not_depend_on_which_words_are_frequent(spark):
-    documents, labels = read(spark, tc.SMALL, "documents"), read(spark, tc.SMALL, "labels")
-    usual, joined = (tc.spark_rows(filter_interactions(documents, labels, frequent_share=n)) for n in (1 << 16, 20))
-    tc.assert_same_rows(joined, usual)
-
-
-@pytest.mark.parametrize("frequent_share", [1 << 16, 3, 0])
-def test_matrix_holds_every_word_of_every_document(spark, frequent_share):
-    long_word = "ü" * 100
-    texts = ["a b a", "", None, f"b {long_word} {long_word}", "a b a", " \v\f a b\r\n"]
+@pytest.mark.parametrize("bits", [62, 1])
+def test_matrix_holds_every_word_of_every_document(spark, bits):
+    texts = ["a b a", "", None, "b ü ü", "a b a", " \v\f a\u00a0b\r\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    rows, shards, words = term_matrix(docs, frequent_share=frequent_share)
+    rows, shards, dictionary = term_matrix(docs, bits=bits)
     doc_of = {r["row"]: r["doc_id"] for r in rows.collect()}
     assert sorted(doc_of.values()) == list(range(6))
-    word_of = {r["word_id"]: bytes(r["word"]).decode("latin-1") for r in words.collect()}
-    assert len(word_of) == words.count() == 4
+    word_of = {r["word_id"]: r["word"] for r in dictionary.collect()}
+    assert len(word_of) == dictionary.count() == 4
     found = Counter()
     for shard in shards.collect():
         for n, row in enumerate(shard["rows"]):
             for at in range(shard["row_starts"][n], shard["row_starts"][n + 1]):
-                found[doc_of[row], word_of[shard["word_ids"][at]]] += shard["counts"][at]
-    digest = next(w for w in word_of.values() if w.startswith(" "))
-    assert found == {(0, "a"): 2, (0, "b"): 1, (4, "a"): 2, (4, "b"): 1, (3, "b"): 1, (3, digest): 2, (5, "a b".encode().decode("latin-1")): 1}
+                entry = shard["entries"][at]
+                found[doc_of[row], word_of[shard["word_ids"][entry]]] += shard["counts"][at]
+                assert word_of[shard["word_ids"][entry]] == shard["words"][entry]
+    assert found == {(0, "a"): 2, (0, "b"): 1, (4, "a"): 2, (4, "b"): 1, (3, "b"): 1, (3, "ü"): 2, (5, "a\u00a0b"): 1}
     totals = {doc_of[r["row"]]: (r["words"], r["distinct_words"]) for r in row_totals(shards).collect()}
-    assert {k: v for k, v in totals.items() if v[0]} == {0: (3, 2), 3: (3, 2), 4: (3, 2), 5: (1, 1)}
+    assert totals == {0: (3, 2), 1: (0, 0), 2: (0, 0), 3: (3, 2), 4: (3, 2), 5: (1, 1)}
 
 
 def test_odd_rows(spark):
