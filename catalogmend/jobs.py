@@ -24,7 +24,7 @@ from catalogmend.operators.candidates import (
     project_worklist,
     scope_semi_join,
 )
-from catalogmend.operators.headers import attach_headers
+from catalogmend.operators.headers import attach_headers, blob_headers
 from catalogmend.operators.outcomes import apply_plan, plan_columns
 from catalogmend.operators.scope import (
     RepairRequest,
@@ -191,19 +191,19 @@ def run_blob_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_header_hex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """16 upper-case hex digits of each location's first 8 bytes, zero-padded."""
-    return blob_scan(open_tables(spark, tables_dir).blobs).select("location", header_hex("content").alias("header_hex"))
+    return blob_headers(open_tables(spark, tables_dir).blobs).select("location", header_hex("header").alias("header_hex"))
 
 
 def run_detect_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """jpg, tif or '' per stored location, from the two fixed signatures."""
-    blobs = blob_scan(open_tables(spark, tables_dir).blobs)
-    return blobs.select("location", detect_format(header_hex("content")).alias("extension"))
+    heads = blob_headers(open_tables(spark, tables_dir).blobs)
+    return heads.select("location", detect_format(header_hex("header")).alias("extension"))
 
 
 def run_detect_format_custom(spark: SparkSession, tables_dir: str, signatures=EXTENDED_SIGNATURES) -> DataFrame:
     """Extension per stored location from an ordered signature list; first match wins."""
-    blobs = blob_scan(open_tables(spark, tables_dir).blobs)
-    return blobs.select("location", detect_format(header_hex("content"), signatures).alias("extension"))
+    heads = blob_headers(open_tables(spark, tables_dir).blobs)
+    return heads.select("location", detect_format(header_hex("header"), signatures).alias("extension"))
 
 
 def run_filter_missing_extension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,9 @@ def attach_headers(
     located = rows.where(F.col(location).isNotNull())
     wanted = located.select(F.col(location).alias("location")).distinct()
     heads = blob_headers(blobs, wanted)
+    if reuse_rows:
+        # Joined straight from the aggregation, a location that very many rows share could not be split over tasks.
+        heads = materialize(heads)
     if location != "location":
         heads = heads.withColumnRenamed("location", location)
     found = located.join(heads, location, "left")

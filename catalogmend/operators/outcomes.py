@@ -53,7 +53,7 @@ def rename_files(files: DataFrame, plan: DataFrame) -> DataFrame:
 def apply_plan(files: DataFrame, plan: DataFrame) -> DataFrame:
     """Catalog rows, one per key, with the plan's new names applied.
 
-    The catalog is shuffled once, by its key; dropping copies and joining the plan both use
-    that partitioning.
+    Copies of a row collapse where they lie before anything is shuffled, so a row with very many
+    copies is no load for the task that joins it.
     """
-    return rename_files(dedupe_catalog(files.repartition(*CATALOG_KEY)), plan)
+    return rename_files(dedupe_catalog(files), plan)

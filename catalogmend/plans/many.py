@@ -102,10 +102,10 @@ class ManyResult:
 def all_workspace_catalog(files: DataFrame, plan: DataFrame) -> DataFrame:
     """The catalog of all workspaces with the plan's names, one row per file.
 
-    Two shuffles of the catalog: one for the join, and one by key ranges, which keeps each
-    write task to a few workspace folders and also brings copies of a row together.
+    Copies of a row collapse before the first shuffle. The last one is by key ranges, which keeps
+    each write task to a few workspace folders.
     """
-    return dedupe_catalog(rename_files(files, plan).repartitionByRange(*CATALOG_KEY))
+    return rename_files(dedupe_catalog(files), plan).repartitionByRange(*CATALOG_KEY)
 
 
 def repair_many(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogmend.schemas import HEADER_BYTES, PATH_HEADERS
+from catalogmend.session import materialize
 
 DEFAULT_READ_THREADS = 16
 
@@ -111,7 +112,8 @@ def attach_path_headers(
     A NULL path, or a file that cannot be opened, gives a NULL header and
     read_error true; an empty file gives an empty header.
     """
-    heads = read_path_headers(rows, path_col, nbytes, threads).withColumnRenamed("path", "_read_path")
+    # Kept, so that each file is opened once, and a path that very many rows share can be split over tasks.
+    heads = materialize(read_path_headers(rows, path_col, nbytes, threads).withColumnRenamed("path", "_read_path"))
     located = rows.where(F.col(path_col).isNotNull())
     found = located.join(heads, located[path_col] == heads["_read_path"], "left").drop("_read_path")
     # Rows without a path bypass the join, so they do not all meet in one task.
