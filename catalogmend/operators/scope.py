@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, LongType
 
+from catalogmend.operators.search_index import matching_searches
 from catalogmend.schemas import DOCUMENT_KEY, JOB_KEY
 
-
+#: Requests up to which all predicates are compiled into one expression.
+MOST_COMPILED = 200
 
 class UnknownSearchError(LookupError):
     """A (workspace, search) pair names no saved search."""
@@ -179,8 +181,14 @@ def request_scope_rows(documents: DataFrame, runnable: list[RunnableRequest], di
     """(workspace_id, job_id, document_id) for every runnable request.
 
     Each document row is tested against its own workspace's predicates, all in one scan.
-    With ``distinct`` repeated document rows give one row.
+    With ``distinct`` repeated document rows give one row. Very many requests go through the
+    search index, so that the plan does not grow with them.
     """
+    if len(runnable) > MOST_COMPILED:
+        rows = [(r.workspace_id, r.job_id, r.predicate) for r in runnable]
+        searches = documents.sparkSession.createDataFrame(rows, "workspace_id INT, job_id INT, predicate STRING")
+        found = matching_searches(documents, searches, "job_id").select("workspace_id", F.col("job_id").cast("int").alias("job_id"), "document_id")
+        return found.distinct() if distinct else found
     if not runnable:
         return documents.sparkSession.createDataFrame([], "workspace_id INT, job_id INT, document_id BIGINT")
     workspaces = sorted({r.workspace_id for r in runnable})
