@@ -4,8 +4,8 @@ A page is read as a row of words and tags. Words score positive and tags negativ
 tags that stand inside articles, much for tags of menus and lists of links. These weights are
 learned from pages that mark their article. One scan finds the region with the highest sum,
 which then grows to the element around it, so that a list of links inside an article does not
-cut it. Parts that are never main text, such as scripts, forms, adverts and comments, do not
-score and are left out of the region's text.
+cut it. Parts that are never main text, such as scripts, forms, adverts and comments, are left
+out whatever their size.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from catalogmend.llm.tables import sample
 from catalogmend.session import ship_package
 
+# Comments, elements whose content is no markup, tags, tags with an open quote or without an end,
+# and declarations. No part of a page is read again and again, however many tags lack their end.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|iframe|svg|select|textarea|button|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<raw>script|style|title|textarea)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*)"
+    r"(?:(?P<attributes>(?:[^'\"<>]++|\"[^\"<>]*+\"|'[^'<>]*+'|\"[^\"]{0,1000}\"|'[^']{0,1000}')*+)>|(?P<broken>[^<>]*+)(?:>|(?=<)|\Z))"
+    r"|<[!?/][^<>]*+(?:>|(?=<)|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -44,33 +47,34 @@ _FRAMES = BLOCKS - _HEADINGS - frozenset("p li dt dd".split()) - _VOID
 _NEVER_NAMED = _HEADINGS.union(("html", "body"), _ARTICLE)
 
 #: Elements that never hold main text, and names of elements that rarely do.
-LEFT_OUT = frozenset("nav footer aside form menu dialog head".split())
+LEFT_OUT = frozenset("nav footer aside form menu dialog head template noscript iframe svg select button object".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
+    "copyright discussion disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
-#: Words of names that leave out a part of any size if the name is a class.
+#: Words that say where a part stands or how it looks; beside a word on the list they change nothing.
+NEUTRAL_WORDS = frozenset(
+    "area article block bottom box container entry inner item items left list outer page post reader right section site top user wrapper".split()
+)
+
+#: Words of names that leave out a part even if nothing else of the page is left.
 ADVERTS = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
 
-#: Words from which a part with another name on the list is left out only if half of them are links.
-LARGE_PART = 50
+#: Small elements whose end is sometimes forgotten; they then end where the next block begins.
+_SMALL = frozenset("template noscript iframe svg select button object".split())
 
 UNKNOWN_TAG = -1.0
 
 
 class _Open:
-    """An element that is still open, and the words and linked words in it that are not left out."""
+    """An element that is still open, and the first block that begins in it."""
 
-    __slots__ = ("key", "name", "start", "always_out", "named", "words", "linked")
+    __slots__ = ("key", "name", "start", "left_out", "block")
 
-    def __init__(self, key, name: str, start: int, always_out: bool = False, named: bool = False):
-        self.key, self.name, self.start, self.always_out, self.named, self.words, self.linked = key, name, start, always_out, named, 0, 0
-
-    @property
-    def left_out(self) -> bool:
-        return self.always_out or self.named and (self.words < LARGE_PART or 2 * self.linked >= self.words)
+    def __init__(self, key, name: str, start: int, left_out: bool = False):
+        self.key, self.name, self.start, self.left_out, self.block = key, name, start, left_out, None
 
 
 def _names(attributes: str) -> tuple[set[str], set[str]]:
@@ -82,8 +86,9 @@ def _names(attributes: str) -> tuple[set[str], set[str]]:
             kinds.update(value.split())
         else:
             own.add(value)
-    # A name of several words counts if all of them are on the list: cookie-banner, not related-work.
-    return tuple({n for n in names if LEFT_OUT_NAMES.issuperset(re.split("[-_]+", n))} for names in (kinds, own))
+    # A name of several words counts if no other word is in it: cookie-banner and comment-list, not related-work.
+    words = ({n: set(re.split("[-_]+", n)) for n in names} for names in (kinds, own))
+    return tuple({n for n, w in each.items() if w & LEFT_OUT_NAMES and w <= LEFT_OUT_NAMES | NEUTRAL_WORDS} for each in words)
 
 
 class Page:
@@ -91,45 +96,49 @@ class Page:
 
     ``tokens`` holds ``(tag, text, words, in a link)``; the tag is empty for text, closing tags
     start with ``/``. ``left_out`` says which tokens are never main text, and ``containers``
-    lists ``(name, start, end)`` of the elements that can hold an article.
+    lists ``(name, start, end)`` of the elements that can hold an article. ``by_name`` says
+    whether names of elements, such as ``comments``, leave them out.
     """
 
-    def __init__(self, page: str):
-        self.tokens, self.containers, self._skipped = [], [], []
+    def __init__(self, page: str, by_name: bool = True):
+        self.tokens, self.containers, self._skipped, self._by_name, self._small = [], [], [], by_name, []
         self._stack, self._opened, self._in_link = [_Open("", "", 0)], Counter(), False
         at = 0
         for match in _TOKEN.finditer(page):
             self._text(page[at : match.start()])
             at = match.end()
-            if match[3]:
-                (self._end if match[2] else self._start)(match[3].lower(), match[4])
+            if match["name"]:
+                attributes = match["attributes"] if match["broken"] is None else match["broken"]
+                (self._end if match["end"] else self._start)(match["name"].lower(), attributes)
         self._text(page[at:])
         self._close(1)
-        self.left_out = [False] * len(self.tokens)
+        edges = [0] * (len(self.tokens) + 1)
         for start, end in self._skipped:
-            self.left_out[start:end] = [True] * (end - start)
+            edges[start] += 1
+            edges[end] -= 1
+        self.left_out = [depth > 0 for depth in accumulate(edges[:-1])]
 
     def _text(self, text: str) -> None:
         if text:
-            words = len(text.split())
-            self.tokens.append(("", text, words, self._in_link))
-            self._stack[-1].words += words
-            self._stack[-1].linked += words * self._in_link
+            self.tokens.append(("", text, len(text.split()), self._in_link))
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _ARTICLE:  # a left-out element left open ends where the article begins
-            self._close(next((n for n, e in enumerate(self._stack) if e.always_out or e.named), len(self._stack)))
+            self._close(next((n for n, e in enumerate(self._stack) if e.left_out), len(self._stack)))
+        if name in BLOCKS:
+            while self._small:
+                self._small.pop().block = len(self.tokens)
         if name not in _VOID and not attributes.endswith("/"):
-            always_out = name in LEFT_OUT or name == "header" and not any(self._opened[a] for a in _ARTICLE)
-            named = False
+            left_out = name in LEFT_OUT or name == "header" and not any(self._opened[a] for a in _ARTICLE)
             if "=" in attributes and name not in _NEVER_NAMED and not self._opened["headings"]:
                 kinds, own = _names(attributes)
-                always_out = always_out or any(ADVERTS.intersection(re.split("[-_]+", n)) for n in kinds)
-                named = bool(kinds or own)
+                left_out = left_out or any(ADVERTS.intersection(re.split("[-_]+", n)) for n in kinds) or self._by_name and bool(kinds or own)
             self._opened[key := self._key(name)] += 1
             self._opened["frames"] += name in _FRAMES
             self._opened["headings"] += name in _HEADINGS
-            self._stack.append(_Open(key, name, len(self.tokens), always_out, named))
+            self._stack.append(_Open(key, name, len(self.tokens), left_out))
+            if name in _SMALL:
+                self._small.append(self._stack[-1])
         self._in_link = name == "a" and "href" in attributes.lower() or self._in_link and name != "a"
         self.tokens.append((name, "", 0, self._in_link))
 
@@ -137,7 +146,9 @@ class Page:
         self.tokens.append((f"/{name}", "", 0, self._in_link))
         self._in_link = self._in_link and name != "a" and name not in _FRAMES
         if self._opened[key := self._key(name)]:
-            self._close(next(n for n in range(len(self._stack) - 1, 0, -1) if self._stack[n].key == key))
+            depth = next(n for n in range(len(self._stack) - 1, 0, -1) if self._stack[n].key == key)
+            self._stack[depth].block = None  # it has its end
+            self._close(depth)
 
     def _key(self, name: str):
         """Frames end all that is open in them; other elements are closed in their own frame only."""
@@ -150,11 +161,8 @@ class Page:
             self._opened["frames"] -= element.name in _FRAMES
             self._opened["headings"] -= element.name in _HEADINGS
             if element.left_out:
-                self._skipped.append((element.start, len(self.tokens)))
-                continue
-            self._stack[-1].words += element.words
-            self._stack[-1].linked += element.linked
-            if element.name in _CONTAINERS:
+                self._skipped.append((element.start, element.block or len(self.tokens)))
+            elif element.name in _CONTAINERS:
                 self.containers.append((element.name, element.start, len(self.tokens)))
 
 
@@ -195,8 +203,15 @@ def _widened(page: Page, start: int, end: int) -> tuple[int, int]:
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """Text of the best region: blocks joined by line feeds, white space inside them made one space."""
-    page = Page(html or "")
+    """Text of the best region: blocks joined by line feeds, white space inside them made one space.
+
+    If all text stands in elements with names such as ``widget``, these names say nothing, and the
+    page is read without them.
+    """
+    return _text_of(Page(html or ""), weights) or _text_of(Page(html or "", by_name=False), weights)
+
+
+def _text_of(page: Page, weights: dict[str, float]) -> str:
     total = best = 0.0
     start, region = 0, (0, 0)
     for n, (tag, _, words, _) in enumerate(page.tokens):
