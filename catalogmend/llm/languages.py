@@ -8,8 +8,12 @@ scores is best, less a penalty for each switch of language. Mixed texts so fall
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +30,37 @@ UNKNOWN = "und"
 #: Language of all texts with letters when there was nothing to learn from (ISO 639: no code).
 UNCODED = "mis"
 
-# First bytes of the UTF-8 characters of each script: Latin, Greek, Cyrillic, Hebrew, Arabic,
-# Indic and Thai, Chinese and Japanese, Korean.
-SCRIPTS = ((0xC3, 0xCA), (0xCE, 0xCF), (0xD0, 0xD3), (0xD6, 0xD7), (0xD8, 0xDB), (0xE0, 0xE0), (0xE3, 0xE9), (0xEA, 0xED))
-_SCRIPT_OF = np.zeros(256, dtype=np.int8)
-_SCRIPT_OF[[*range(ord("a"), ord("z") + 1)]] = 1
-for _n, (_low, _high) in enumerate(SCRIPTS):
-    _SCRIPT_OF[_low : _high + 1] = _n + 1
+#: Scripts that are written together in one language.
+JOINT_SCRIPTS = {"HIRAGANA": "CJK", "KATAKANA": "CJK"}
+
+
+@cache
+def _scripts() -> tuple[int, np.ndarray]:
+    """The number of scripts, and the script of a character by its first two UTF-8 bytes; 0 if it is no letter.
+
+    The first word of a letter's Unicode name is its script. Two bytes stand for 64 characters, or
+    4096 beyond U+FFFF, and these count as the script of most letters among them.
+    """
+    found: dict[int, Counter] = defaultdict(Counter)
+    for char in filter(str.isalpha, map(chr, chain(range(0xD800), range(0xE000, 0x32000)))):
+        data = char.encode()
+        name = unicodedata.name(char, "OTHER").split()[0].split("-")[0]
+        # The second byte of a two-byte character does not matter, nor what follows an ASCII letter.
+        found[data[0] << 8 | (data[1] if len(data) > 2 else 0)][JOINT_SCRIPTS.get(name, name)] += 1
+    most = {first: scripts.most_common(1)[0][0] for first, scripts in found.items()}
+    numbers = {script: n + 1 for n, script in enumerate(sorted(set(most.values())))}
+    table = np.zeros(1 << 16, dtype=np.int16)
+    for first, script in most.items():
+        table[first : first + (1 if first >> 8 >= 0xE0 else 256)] = numbers[script]
+    return len(numbers), table
+
+
+def _script_of(data: np.ndarray) -> np.ndarray:
+    """Script of the character that begins at each byte, 0 within characters and where there is no letter."""
+    pairs = data.astype(np.uint16) << np.uint16(8)
+    pairs[:-1] |= data[1:]
+    return _scripts()[1][pairs]
+
 
 _SLOTS = 1 << 16
 
@@ -59,12 +87,12 @@ class LanguageModel:
     def fit(cls, texts: list[str], labels: list[str]) -> LanguageModel:
         languages = sorted(set(labels))
         counts = np.full((len(languages), _SLOTS), 0.5)
-        scripts = np.zeros((len(languages), len(SCRIPTS) + 1))
+        scripts = np.zeros((len(languages), _scripts()[0] + 1))
         for text, label in zip(texts, labels):
             data = np.frombuffer(b" " + text.lower().encode() + b" ", dtype=np.uint8)
             n = languages.index(label)
             counts[n] += np.bincount(_slots(data), minlength=_SLOTS)
-            scripts[n] += np.bincount(_SCRIPT_OF[data], minlength=scripts.shape[1])
+            scripts[n] += np.bincount(_script_of(data), minlength=scripts.shape[1])
         logs = np.log(counts / counts.sum(axis=1, keepdims=True))
         allowed = scripts >= 0.01 * scripts[:, 1:].sum(axis=1, keepdims=True)
         allowed[:, 0] = True
@@ -78,7 +106,7 @@ class LanguageModel:
         # The separator after a word belongs to it: its sequence is typical of word ends.
         each = self.scores[_slots(data)]
         sums = np.add.reduceat(each, starts, axis=0)
-        script = np.maximum.reduceat(_SCRIPT_OF[data], starts)
+        script = np.maximum.reduceat(_script_of(data), starts)
         can = self.allowed[script]
         narrowed = np.where(can | ~can.any(axis=1, keepdims=True), sums, sums - 50)
         return starts, np.where((script > 0)[:, None], narrowed, 0), script > 0
@@ -199,7 +227,7 @@ def fit_languages(labelled: DataFrame, text_col="text", lang_col="lang", max_row
 def detect_languages(documents: DataFrame, model: LanguageModel, text_col="text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``lang_pred, score, spans``: one row per input row.
 
-    ``lang_pred`` is the language of most words, ``score`` its share of the words with letters,
+    ``lang_pred`` is the language of most words, of equally many the first by name, ``score`` its share of the words with letters,
     and ``spans`` lists runs of words (``lang, start, end``; end exclusive) of one language. A
     NULL text or one without any letter gets ``und``, score 0 and no spans.
     """

@@ -57,7 +57,9 @@ class QualityNetwork:
         """Per filter its highest answer over the text, and the symbols that gave it."""
         top = np.full(len(self.weights), -np.inf, dtype=np.float32)
         under = np.zeros((len(self.weights), WIDTH), dtype=np.int16)
+        # Filters stand at every second byte; a space at the end lets the last one reach the last byte.
         text = text.ljust(WIDTH)
+        text += b" " * ((len(text) - WIDTH) % STEP)
         for start in range(0, max(1, len(text) - WIDTH + 1), CHUNK):
             # Each chunk reaches into the next one, so filters also see what lies across the cut.
             seen = symbols(np.frombuffer(text[max(0, start - 32) : start + CHUNK + WIDTH], dtype=np.uint8))[min(start, 32) :]
