@@ -46,7 +46,7 @@ from catalogmend.operators.worklist import (
     stage_results,
     worklist_status_counts,
 )
-from catalogmend.plans import audits, batches, followups, many
+from catalogmend.plans import audits, batches, followups, history, many
 from catalogmend.plans.rename import (
     build_rename_plan,
     catalog_audit,
@@ -394,6 +394,13 @@ def run_storage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return audits.storage_reconciliation(tables.files, tables.blobs)
 
 
+def run_catalog_as_of_job(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+    """The workspace's catalog right after the request's job, rebuilt from the history of all its jobs."""
+    tables, area = _run(spark, tables_dir, "catalog-as-of-job")
+    kept = history.repair_in_order(tables, request.workspace_id, area, EXTENDED_SIGNATURES)
+    return history.catalog_as_of_job(tables, kept, request.workspace_id, request.job_id)
+
+
 def run_finish_dotted_names(spark: SparkSession, tables_dir: str, signatures=EXTENDED_SIGNATURES) -> DataFrame:
     """The plan that completes names left with a bare dot; the catalog of all workspaces is written too."""
     tables, area = _run(spark, tables_dir, "finish-dotted-names")
