@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from table_compare import SMALL, assert_same_rows, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from catalogmend import jobs
 from catalogmend.operators import estimates
 from catalogmend.operators.candidates import find_candidates
+from catalogmend.operators.headers import attach_headers
 from catalogmend.operators.ranking import rank_within
 
 
-def test_hot_document_is_split(spark):
-    """One document owns a large share of the files; its rows go to several tasks of the join."""
+@pytest.fixture
+def small_skew(spark):
+    """Settings under which a few thousand rows of one key count as skewed, and no join is broadcast."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -24,17 +27,34 @@ def test_hot_document_is_split(spark):
     before = {k: spark.conf.get(k, None) for k in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        files = spark.range(200_000).selectExpr(
-            "1 workspace_id", "id file_id", "IF(id % 10 < 7, 0, id) document_id", "1 file_type", "uuid() filename", "uuid() location"
-        )
-        scope = files.select("workspace_id", "document_id").distinct()
-        found = find_candidates(files.repartition(16), scope, None, 1, 1)
-        assert len(found.collect()) == 200_000
-        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def is_split(df) -> bool:
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_document_is_split(spark, small_skew):
+    """One document owns a large share of the files; its rows go to several tasks of the join."""
+    files = spark.range(200_000).selectExpr(
+        "1 workspace_id", "id file_id", "IF(id % 10 < 7, 0, id) document_id", "1 file_type", "uuid() filename", "uuid() location"
+    )
+    scope = files.select("workspace_id", "document_id").distinct()
+    found = find_candidates(files.repartition(16), scope, None, 1, 1)
+    assert len(found.collect()) == 200_000
+    assert is_split(found)
+
+
+def test_hot_location_is_split(spark, small_skew):
+    """Very many catalog rows share one stored file; their join with its first bytes uses several tasks."""
+    rows = spark.range(200_000).selectExpr("id file_id", "IF(id % 10 < 7, 'hot', concat('vol/', id)) location", "uuid() filename")
+    blobs = rows.select("location", F.encode(F.lit("some content"), "utf-8").alias("content"))
+    found = attach_headers(rows.repartition(16), blobs)
+    assert len(found.where("header IS NOT NULL").collect()) == 200_000
+    found.collect()
+    assert is_split(found)
 
 
 def test_rank_within_equals_row_number(spark):

@@ -6,6 +6,7 @@ import pytest
 from table_compare import SMALL
 
 from catalogmend import jobs
+from catalogmend.operators.outcomes import apply_plan
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,3 +45,19 @@ def test_blob_path_has_no_python(spark):
 def test_copies_collapse_in_hash_aggregates(spark):
     plan = executed_plan(jobs.run_blob_scan(spark, SMALL))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_only_first_bytes_are_shuffled(spark):
+    for job in (jobs.run_header_hex, jobs.run_detect_format, jobs.run_detect_format_custom):
+        plan = executed_plan(job(spark, SMALL))
+        shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+        assert shuffled and not [line for line in shuffled if "content" in line], plan
+
+
+def test_copies_of_catalog_rows_collapse_before_the_shuffle(spark):
+    tables = jobs.open_tables(spark, SMALL)
+    plan = spark.createDataFrame([], "workspace_id int, file_id long, new_filename string")
+    lines = executed_plan(apply_plan(tables.files, plan)).splitlines()
+    scan = next(n for n, line in enumerate(lines) if "file_catalog" in line)
+    above = [line for line in lines[:scan] if "HashAggregate" in line or "Exchange hash" in line]
+    assert "HashAggregate" in above[-1]

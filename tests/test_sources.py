@@ -84,6 +84,20 @@ def test_jdbc_staging_write_replaces(spark):
     assert sum(1 for r in back if r[2] == "O'Brien.tif") == 1
 
 
+def test_staged_names_reach_every_copy(spark):
+    url, schema = _derby_url(), "workspace_id INT, file_id BIGINT, filename STRING, note STRING"
+    rows = [(1, 1, "a", "x"), (1, 1, "a", "x"), (1, 2, None, "y"), (1, 3, "", None), (2, 1, "a", "other workspace"), (1, 4, "kept' name", "z")]
+    spark.createDataFrame(rows, schema).write.format("jdbc").option("url", url).option("dbtable", "FILES").save()
+    new = {1: "O'Brien \"1\".jpg", 2: " \U0001f600 \u6587\u66f8\t.tif", 3: "'; DROP TABLE FILES; --."}
+    staged = spark.createDataFrame([(1, n, name) for n, name in new.items()], "workspace_id INT, file_id BIGINT, new_filename STRING")
+    staged.write.format("jdbc").option("url", url).option("dbtable", "STAGE").save()
+    expected = sorted(((w, n, new[n] if w == 1 and n in new else name, note) for w, n, name, note in rows), key=repr)
+    for _ in range(2):
+        assert jdbc.apply_staged(spark, url, "FILES", "STAGE", ["workspace_id", "file_id"], "filename", "new_filename") == 4
+        back = jdbc.read_table(spark, url, "FILES", spark.createDataFrame([], schema).schema).collect()
+        assert sorted(map(tuple, back), key=repr) == expected
+
+
 def test_path_reader_with_uris(spark, scratch_dir):
     for name, content in CONTENTS.items():
         with open(os.path.join(scratch_dir, name), "wb") as handle:

@@ -10,19 +10,21 @@ import os
 import time
 
 import pyarrow.parquet as pq
-from table_compare import SMALL, assert_same_rows, spark_rows
+import pytest
+from table_compare import ODD, SMALL, assert_same_rows, spark_rows
 
 from catalogmend import jobs
 from catalogmend.operators import validation
-from catalogmend.streaming import runs
+from catalogmend.streaming import live, runs
+from catalogmend.streaming.header_table import HeaderTable
 from catalogmend.streaming.repair import catalog_stream
 
 PIECES = 4
 
 
-def release(folder: str, pieces: range, arrivals: str) -> str:
-    """Write the given pieces of the catalog into ``arrivals``, one file each, in order."""
-    table = pq.read_table(os.path.join(folder, "file_catalog.parquet"))
+def release(folder: str, pieces: range, arrivals: str, name: str = "file_catalog") -> str:
+    """Write the given pieces of a table into ``arrivals``, one file each, in order."""
+    table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
     step = -(-table.num_rows // PIECES)
     os.makedirs(arrivals, exist_ok=True)
     for i in pieces:
@@ -83,3 +85,41 @@ def test_worklist_append_stream(spark, scratch_dir):
                                                os.path.join(scratch_dir, "out"))
     batch = jobs.run_worklist_append(spark, SMALL)
     assert_same_rows(spark_rows(streamed, batch.columns), spark_rows(batch))
+
+
+ALL = range(PIECES)
+
+
+@pytest.mark.parametrize(
+    "arrivals",
+    [
+        [(ALL, range(0)), (range(0), ALL)],
+        [(range(0), ALL), (ALL, range(0))],
+        [(range(2), range(1, 3)), (range(1, 4), range(4))],
+    ],
+    ids=["files first", "documents first", "mixed and repeated"],
+)
+def test_live_repair_in_any_order(spark, scratch_dir, arrivals):
+    """Each round of arrivals ends in a stop before the last commit, so its last micro-batch is replayed."""
+    tables, out = jobs.open_tables(spark, ODD), os.path.join(scratch_dir, "out")
+    for n, (files, documents) in enumerate(arrivals):
+        file_glob, document_glob = (
+            os.path.join(os.path.dirname(os.path.dirname(release(ODD, pieces, os.path.join(scratch_dir, kind, f"r{n}"), table))), "*", "*.parquet")
+            for kind, pieces, table in (("files", files, "file_catalog"), ("documents", documents, "case_documents"))
+        )
+        found = live.run_repair_live(tables, catalog_stream(spark, file_glob), live.document_stream(spark, document_glob), out)
+        if n == 0:
+            forget_last_commit(os.path.join(out, "checkpoint"))
+    assert_same_rows(spark_rows(found), spark_rows(jobs.run_repair_many(spark, ODD)))
+
+
+def test_header_table_reads_only_the_buckets_it_needs(spark, scratch_dir):
+    table = HeaderTable(spark, os.path.join(scratch_dir, "headers"), buckets=16)
+    blobs = spark.range(200).selectExpr("concat('vol/', id) location", "encode(concat('content of ', id), 'utf-8') content")
+    table.extend(blobs.limit(120).unionAll(blobs.limit(5)))
+    table.extend(blobs)
+    assert table.rows().count() == 200
+    rows = spark.createDataFrame([("vol/7",), (None,), ("elsewhere",)], "location string")
+    near = table.covering(rows)
+    assert [bytes(r["content"]) for r in near.where("location = 'vol/7'").collect()] == [b"content "]
+    assert near.count() < 60 and "PartitionFilters: [bucket" in near._jdf.queryExecution().executedPlan().toString()
