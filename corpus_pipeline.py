@@ -20,6 +20,10 @@ from catalogmend.llm import languages, leaks, mixing, secrets, simhash
 from catalogmend.llm.tables import read, written
 
 
+#: Fewer words in a row are often equal by chance, such as an answer that is just "yes".
+LEAKED_WORDS = 8
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; a NULL ``lang`` becomes the predicted language."""
     model = languages.fit_languages(docs)
@@ -45,8 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document whose text holds a benchmark passage."""
-    found = leaks.benchmark_leaks(docs, read(spark, sf_dir, "benchmark"))
+    """Drop every document whose text holds a benchmark passage of at least ``LEAKED_WORDS`` equal words."""
+    found = leaks.benchmark_leaks(docs, read(spark, sf_dir, "benchmark")).where(F.col("equal_words") >= LEAKED_WORDS)
     leaked = written(found.select(F.col("text_key").alias("_leaked")).distinct(), "leaked-texts")
     return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["_leaked"], "left_anti")
 
