@@ -36,7 +36,9 @@ def tables(spark, tmp_path_factory):
         (45, _words(rng, 60_000), "xx", "books", 1),
     ]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, passage), (2, None), (3, "")], "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    # Items as short as a word or three are no proof of a leak.
+    items = [(1, passage), (2, None), (3, ""), (4, texts[5].split()[0]), (5, " ".join(texts[9].split()[:3]))]
+    spark.createDataFrame(items, "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 
