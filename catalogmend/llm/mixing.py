@@ -1,25 +1,33 @@
 """Mixing of sources to target weights, in exact amounts of words.
 
-Each source gets a target number of words. Its documents are put in a random but fixed
-order by a hash and taken from the front until the target is met; a source with a target
-above its size is gone through again. The order is cut into blocks. A splitting tree deals
-the blocks out to output shards: at every node the multivariate hypergeometric
-distribution says how many blocks of each source go left. So every shard gets a random
-share of every source, no block goes to two shards, and no step looks at single documents
-on the driver.
+Each source gets a target number of words. A hash puts its documents in a random but fixed
+order, which is cut into blocks; the target says how many blocks the mix draws, and a source
+with a target above its size is gone through again. A splitting tree hands these quotas out
+to the output shards: at every node the multivariate hypergeometric distribution says how
+many blocks of each source go left. Every shard then draws its own blocks, and a document is
+taken as often as its block is drawn. No block goes to two shards in one pass, and the
+driver holds a few numbers for each source, however many shards, blocks or documents there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogmend.llm.tables import written
+from catalogmend.session import ship_package
 
-#: Blocks of one pass through a source, for each output shard; the driver holds a few numbers a block.
+#: Blocks of one pass through a source, for each output shard.
 BLOCKS_PER_SHARD = 16
 
+#: NumPy draws from fewer things than this at once; with very many shards and sources, blocks get larger.
+MOST_BLOCKS = 10**9
+
 
 def share_targets(sizes: dict[str | None, int], weights: tuple[float, ...], share: float, max_repeat: float) -> dict[str | None, float]:
     """Target words per source.
@@ -42,13 +50,46 @@ def share_targets(sizes: dict[str | None, int], weights: tuple[float, ...], shar
     return targets
 
 
-def deal_blocks(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """``[source, shard]`` numbers of blocks, by recursive hypergeometric splits of exact quotas."""
-    if shards == 1:
-        return quotas[:, None]
-    left = shards // 2
-    part = rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * left // shards, method="marginals")
-    return np.concatenate([deal_blocks(part, left, rng), deal_blocks(quotas - part, shards - left, rng)], axis=1)
+@lru_cache(maxsize=1024)
+def _left_blocks(seed: int, low: int, high: int, quotas: tuple[int, ...]) -> np.ndarray:
+    """Blocks of each source that go to the left half of the shards ``low`` to ``high``.
+
+    Each node has a random generator of its own, so every task finds the same split.
+    """
+    total = sum(quotas) * ((high - low) // 2) // (high - low)
+    return np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quotas, total, method="marginals")
+
+
+def shard_blocks(quotas: tuple[int, ...], shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """First block and number of blocks of each source that ``shard`` draws.
+
+    Walks down the splitting tree from the root, which holds ``quotas``, to the shard.
+    """
+    low, high, own, first = 0, shards, np.asarray(quotas, dtype=np.int64), np.zeros(len(quotas), dtype=np.int64)
+    while high - low > 1:
+        left, middle = _left_blocks(seed, low, high, tuple(own.tolist())), low + (high - low) // 2
+        if shard < middle:
+            high, own = middle, left
+        else:
+            low, own, first = middle, own - left, first + left
+    return first, own
+
+
+def _draws(spark: SparkSession, quotas: tuple[int, ...], shards: int, bits: int, seed: int) -> DataFrame:
+    """``source_no, block, drawn``: for each drawn block, in which passes and by which shards."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column(0).to_pylist():
+                first, own = shard_blocks(quotas, shards, shard, seed)
+                columns = [np.arange(len(own)), np.full(len(own), shard), first, own]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["source_no", "shard", "first", "n"])
+
+    parts = spark.range(shards).mapInArrow(draw, "source_no long, shard long, first long, n long").where("n > 0")
+    blocks = parts.select("source_no", F.col("shard").cast("int"), F.explode(F.sequence("first", F.expr("first + n - 1"))).alias("at"))
+    turn, block = F.shiftright("at", bits).cast("int"), F.col("at").bitwiseAND((1 << bits) - 1)
+    drawn = F.sort_array(F.collect_list(F.struct(turn.alias("turn"), "shard")))
+    return blocks.groupBy("source_no", block.alias("block")).agg(drawn.alias("drawn"))
 
 
 def _digit(level: int) -> Column:
@@ -104,9 +145,11 @@ def mix_sources(
     may be taken in part, from its start, so that the source's words meet the target exactly.
     A NULL text has no words. Rows with equal id and size share a place in the order.
 
-    The sources are a small set: for each of them the driver holds a few numbers per block.
+    The sources are a small set: for each of them the driver holds a few numbers. The table of
+    drawn blocks grows with the shards; Spark joins it by its measured size.
     """
     spark = documents.sparkSession
+    ship_package(spark)
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     docs = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
     sized = docs.select("doc_id", "source", size.alias("size"))
@@ -120,36 +163,33 @@ def mix_sources(
     cuts = _cuts(sizes_only, {s: max(0, w) for s, w in rest.items()})
     ties = _tied(sizes_only, cuts)
 
-    names = list(sizes)
-    rng = np.random.default_rng(seed)
-    bits = (shards * BLOCKS_PER_SHARD - 1).bit_length()
-    # Blocks drawn: all of them in each whole pass, and those up to the cut in the last one.
-    drawn = np.array([(whole[s] << bits) + (cuts[s][0] >> (64 - bits)) + 1 for s in names], dtype=np.int64)
-    deal = deal_blocks(drawn, shards, rng) if names else np.zeros((0, shards), np.int64)
-    dealt = []
-    for source, n, quota in zip(names, drawn, deal):
-        shard_of = np.zeros(max_repeat + 1 << bits, dtype=np.int32)
-        shard_of[rng.permutation(n)] = np.repeat(np.arange(shards), quota)
+    bits = min((shards * BLOCKS_PER_SHARD - 1).bit_length(), (MOST_BLOCKS // (max_repeat + 1) // max(1, len(sizes))).bit_length() - 1)
+    # Blocks to draw: all of them in each whole pass, and those up to the cut in the last one.
+    quotas = tuple((whole[s] << bits) + (cuts[s][0] >> (64 - bits)) + 1 for s in sizes)
+    draws = written(_draws(spark, quotas, shards, bits, seed), "mix-draws")
+    per_source = []
+    for n, source in enumerate(sizes):
         cut, left = cuts[source]
         signed = cut - (1 << 64) if cut >> 63 else cut
-        dealt.append((source, sizes[source], float(targets[source]), whole[source], signed, left // max(1, ties.get(source, 1)), shard_of.tolist()))
+        per_source.append((source, n, sizes[source], float(targets[source]), whole[source], signed, left // max(1, ties.get(source, 1))))
     plan = spark.createDataFrame(
-        dealt, "of string, source_size long, target double, whole int, cut long, cut_words long, shard_of array<int>"
+        per_source, "of string, source_no long, source_size long, target double, whole int, cut long, cut_words long"
     )
     rows = docs.withColumn("size", size).withColumn("place", place)
     rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")), "left")
+    rows = rows.withColumn("block", F.shiftrightunsigned("place", 64 - bits)).join(draws, ["source_no", "block"], "left")
     # Hashes are compared as unsigned numbers: flipping the top bit keeps their order.
     flip = F.lit(-(1 << 63))
     own, cut = F.col("place").bitwiseXOR(flip), F.col("cut").bitwiseXOR(flip)
+    # The last block drawn from a source counts up to the cut only.
     last = F.when(own < cut, F.col("size")).when(own == cut, F.least("size", "cut_words")).otherwise(F.lit(0).cast("long"))
-    block = F.expr(f"CAST(shiftrightunsigned(place, {64 - bits}) AS INT)") + 1
 
-    def copy(turn: Column) -> Column:
-        shard = F.element_at("shard_of", turn * (1 << bits) + block)
-        words = F.when(turn < F.col("whole"), F.col("size")).otherwise(last)
-        return F.struct(shard.alias("shard"), F.xxhash64(F.lit(seed + 1), "place", turn).alias("place"), words.alias("words"))
+    def copy(draw: Column) -> Column:
+        words = F.when(draw["turn"] < F.col("whole"), F.col("size")).otherwise(last)
+        return F.struct(draw["shard"].alias("shard"), F.xxhash64(F.lit(seed + 1), "place", draw["turn"]).alias("place"), words.alias("words"))
 
-    copies = F.filter(F.transform(F.sequence(F.lit(0), "whole"), copy), lambda c: c["words"] > 0)
+    drawn = F.coalesce("drawn", F.array().cast(draws.schema["drawn"].dataType))
+    copies = F.filter(F.transform(drawn, copy), lambda c: c["words"] > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return rows.withColumn("copies", copies).select(
         "doc_id", "source", "text", "size", "source_size", "target", taken.alias("taken"), "copies"
