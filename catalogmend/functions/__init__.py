@@ -12,6 +12,7 @@ from catalogmend.functions.naming import (
 )
 from catalogmend.functions.signatures import (
     DEFAULT_SIGNATURES,
+    MaskedSignature,
     detect_format,
     header_hex,
     normalize_signatures,
@@ -19,6 +20,7 @@ from catalogmend.functions.signatures import (
 
 __all__ = [
     "DEFAULT_SIGNATURES",
+    "MaskedSignature",
     "append_extension",
     "detect_format",
     "header_hex",

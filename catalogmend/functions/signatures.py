@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,24 @@ DEFAULT_SIGNATURES: tuple[tuple[str, str], ...] = (
 )
 
 
+class MaskedSignature(NamedTuple):
+    """Bytes at an offset that mark a format; only bits set in ``mask`` count."""
+
+    offset: int
+    value: bytes
+    mask: bytes
+    extension: str
+
+    @classmethod
+    def parse(cls, offset: int, value: str, extension: str, mask: str | None = None) -> MaskedSignature:
+        """From hex digits; without a mask all bits count."""
+        wanted = bytes.fromhex(value)
+        open_bits = bytes.fromhex(mask) if mask is not None else b"\xff" * len(wanted)
+        if offset < 0 or not wanted or len(open_bits) != len(wanted):
+            raise ValueError(f"signature needs an offset from 0 and a mask as long as its bytes: {(offset, value, mask)!r}")
+        return cls(offset, wanted, open_bits, extension)
+
+
 def normalize_signatures(signatures: Iterable[Sequence[str]]) -> tuple[tuple[str, str], ...]:
     """Validate an ordered signature list and upper-case its hex prefixes."""
     out = []

@@ -24,8 +24,12 @@ def plan_columns(
     new_filename is NULL when the name must not change (unreadable, name_too_long).
     """
     hexed = rows.withColumn("header_hex", header_hex(header))
-    ext = hexed.withColumn("extension", detect_format("header_hex", signatures))
-    out = ext.withColumn("outcome", outcome("filename", "extension", max_name_length))
+    return name_columns(hexed.withColumn("extension", detect_format("header_hex", signatures)), on_unknown, max_name_length)
+
+
+def name_columns(rows: DataFrame, on_unknown: str = "dot", max_name_length: int = MAX_NAME_LENGTH) -> DataFrame:
+    """Add new_filename and outcome to rows whose extension is known; see ``plan_columns``."""
+    out = rows.withColumn("outcome", outcome("filename", "extension", max_name_length))
     return out.withColumn(
         "new_filename",
         F.when(F.col("outcome").isin(*REJECT_OUTCOMES), F.lit(None).cast("string")).otherwise(

@@ -6,13 +6,17 @@ File contents and names are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import uuid
 
+import pytest
+
+from catalogmend.functions import MaskedSignature
 from catalogmend.operators.headers import attach_headers
 from catalogmend.schemas import FILE_BLOBS, FILE_CATALOG
 from catalogmend.sources import jdbc
-from catalogmend.sources.paths import attach_path_headers
+from catalogmend.sources.paths import attach_path_formats, attach_path_headers, first_match
 
 CONTENTS = {
     "plain.jpg": bytes.fromhex("FFD8FFE000104A4649460001"),
@@ -50,6 +54,58 @@ def test_path_reader_matches_blob_reader(spark, scratch_dir):
             assert handle.read() == content
 
 
+MARKS = (
+    MaskedSignature.parse(0, "FFD8FFE0", "jpg", mask="FFFFFFF0"),
+    MaskedSignature.parse(0, "49492A", "tif"),
+    MaskedSignature.parse(4, "66747970", "mp4"),
+    MaskedSignature.parse(300, "0000", "zeros"),
+)
+
+
+@pytest.mark.parametrize(
+    ("content", "extension", "read"),
+    [
+        (bytes.fromhex("FFD8FFEF") + b"x" * 500, "jpg", [(0, 4)]),
+        (b"II*", "tif", [(0, 3)]),
+        (b"\0\0\0\1ftypisom" + b"x" * 500, "mp4", [(0, 4), (4, 4)]),
+        (b"x" * 500, "", [(0, 4), (4, 4), (300, 2)]),
+        (b"x" * 301, "", [(0, 4), (4, 4), (300, 1)]),
+        (b"", "zeros", []),
+    ],
+)
+def test_marks_inside_a_file(content, extension, read):
+    class Recorded(io.BytesIO):
+        ranges = []
+
+        def read(self, n=-1):
+            self.ranges.append((self.tell(), n))
+            return super().read(n)
+
+    stream = Recorded(content)
+    stream.ranges = []
+    assert first_match(stream, MARKS) == extension
+    # Only ranges of signatures that were still open are read, each once and never past the end.
+    assert stream.ranges == read
+
+
+def test_formats_of_files(spark, scratch_dir):
+    contents = {"a": bytes.fromhex("FFD8FFE1") + b"x" * 400, "b#1": b"1234ftyp" + b"x" * 400, "c": b"text" * 100}
+    for name, content in contents.items():
+        with open(os.path.join(scratch_dir, name), "wb") as handle:
+            handle.write(content)
+    places = [os.path.join(scratch_dir, n) for n in (*contents, "a", "missing")]
+    uris = [f"file://{p}" for p in places]
+    rows = spark.createDataFrame([*enumerate([*places, *uris]), (99, None)], "file_id BIGINT, path STRING")
+    found = {r["file_id"]: r["extension"] for r in attach_path_formats(rows, MARKS).collect()}
+    assert found == dict(enumerate(["jpg", "mp4", "", "jpg", None] * 2)) | {99: None}
+    assert attach_path_formats(rows.limit(0), MARKS).count() == 0
+
+
+def test_signature_needs_a_whole_mask():
+    with pytest.raises(ValueError):
+        MaskedSignature.parse(0, "FFD8", "jpg", mask="FF")
+
+
 def _derby_url() -> str:
     return f"jdbc:derby:memory:test_{uuid.uuid4().hex[:10]};create=true"
 
