@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogmend.llm.arrays import bound, chunks, running_totals
+
 TURN, TEXT, NEXT, END = "<|turn|>", "<|text|>", "<|next|>", "<|end|>"
 
 
@@ -35,6 +37,16 @@ def _merge(blocks: Column, turn: Column) -> Column:
     )
 
 
+def _join(blocks: Column, more: Column) -> Column:
+    """Two lists of blocks as one; blocks of one role that meet become one block."""
+    last, first = F.try_element_at(blocks, F.lit(-1)), F.try_element_at(more, F.lit(1))
+    grown = F.struct(last["role"].alias("role"), F.concat(last["texts"], first["texts"]).alias("texts"))
+    return F.when(
+        last["role"] == first["role"],
+        F.concat(F.slice(blocks, F.lit(1), F.size(blocks) - 1), F.array(grown), F.slice(more, F.lit(2), F.size(more))),
+    ).otherwise(F.concat(blocks, more))
+
+
 def piece(text: Column, learn: Column) -> Column:
     return F.struct(text.alias("text"), learn.alias("learn"))
 
@@ -70,20 +82,21 @@ def format_chats(
     )
     ordered = clean.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     nothing = F.expr("CAST(array() AS ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>)")
-    blocks = ordered.select("conv_id", F.aggregate("turns", nothing, _merge).alias("blocks"))
+    merged = bound(F.col("turns"), lambda all_turns: F.transform(chunks(all_turns), lambda part: F.aggregate(part, nothing, _merge)))
+    blocks = ordered.select("conv_id", F.aggregate(merged, nothing, _join).alias("blocks"))
     pieces = blocks.select("conv_id", F.flatten(F.transform("blocks", lambda b: _pieces(b, learn_role))).alias("pieces"))
-    start = F.expr("named_struct('at', 0L, 'spans', CAST(array() AS ARRAY<STRUCT<start: BIGINT, end: BIGINT>>))")
 
-    def place(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.char_length(piece["text"])
-        span = F.struct(state["at"].alias("start"), end.alias("end"))
-        spans = F.when(piece["learn"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def loss_spans(all_pieces: Column) -> Column:
+        ends = running_totals(F.transform(all_pieces, lambda p: F.char_length(p["text"]).cast("long")))
+        placed = F.zip_with(
+            all_pieces, ends, lambda p, end: F.struct(p["learn"].alias("learn"), (end - F.char_length(p["text"])).alias("start"), end.alias("end"))
+        )
+        return F.transform(F.filter(placed, lambda p: p["learn"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
 
     return pieces.select(
         "conv_id",
         F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-        F.aggregate("pieces", start, place)["spans"].alias("loss_spans"),
+        bound(F.col("pieces"), loss_spans).alias("loss_spans"),
     )
 
 
@@ -94,19 +107,31 @@ def split(text: Column, mark: str) -> Column:
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted text, as an array of ``role, text``."""
 
-    def turns(block: Column) -> Column:
-        parts = split(F.replace(F.replace(block, F.lit(TURN)), F.lit(END)), TEXT)
-        return F.transform(
-            split(parts[1], NEXT), lambda t: F.struct(unescape(parts[0]).alias("role"), unescape(t).alias("text"))
+    def turns(parts: Column) -> Column:
+        return bound(
+            unescape(parts[0]),
+            lambda role: F.transform(split(parts[1], NEXT), lambda t: F.struct(role.alias("role"), unescape(t).alias("text"))),
         )
 
-    return F.flatten(F.transform(split(formatted, END + TURN), turns))
+    def block_turns(block: Column) -> Column:
+        return bound(split(F.replace(F.replace(block, F.lit(TURN)), F.lit(END)), TEXT), turns)
+
+    return F.flatten(F.transform(split(formatted, END + TURN), block_turns))
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
 
-    def part(span: Column) -> Column:
-        return unescape(F.substring(formatted, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")))
+    def cut(text: Column, start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def section(text: Column, spans: Column) -> Column:
+        # Places are counted from the start of a text, so neighbouring spans are cut from a short part of it.
+        first = F.get(spans, F.lit(0))["start"]
+        part = cut(text, first, F.try_element_at(spans, F.lit(-1))["end"])
+        return bound(part, lambda near: F.array_join(F.transform(spans, lambda s: unescape(cut(near, s["start"] - first, s["end"] - first))), ""))
 
-    return F.array_join(F.transform(loss_spans, part), "")
+    return bound(
+        formatted,
+        lambda text: bound(loss_spans, lambda spans: F.array_join(F.transform(chunks(spans), lambda some: section(text, some)), "")),
+    )
