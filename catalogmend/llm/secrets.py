@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogmend.llm.arrays import bound, running_totals
 from catalogmend.llm.tables import written
 
 
@@ -65,16 +66,12 @@ def find_spans(text: Column, rule: Rule) -> Column:
         lambda f, p: F.struct(f["gap"].alias("gap"), f["length"].alias("length"), F.char_length(p).alias("part")),
     )
 
-    def place(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + match["length"]
-        span = F.struct(start.alias("start"), end.alias("end"))
-        spans = F.when(match["part"] >= rule.min_length, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def placed(matches: Column) -> Column:
+        ends = running_totals(F.transform(matches, lambda m: (m["gap"] + m["length"]).cast("long")))
+        spans = F.zip_with(matches, ends, lambda m, end: F.when(m["part"] >= rule.min_length, F.struct((end - m["length"]).alias("start"), end.alias("end"))))
+        return F.filter(spans, lambda s: s.isNotNull())
 
-    empty = F.expr(f"CAST(array() AS {SPANS})")
-    begin = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, begin, place)["spans"]).otherwise(empty)
+    return F.when(text.rlike(rule.pattern), bound(found, placed)).otherwise(F.expr(f"CAST(array() AS {SPANS})"))
 
 
 def scan(contents: DataFrame, rules=RULES, ledger: DataFrame | None = None) -> DataFrame:
