@@ -298,10 +298,12 @@ def run_append_extension(spark: SparkSession, tables_dir: str, request: RepairRe
 
 
 def run_append_extension_keep(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None
 ) -> DataFrame:
     """New names with unknown-format files keeping their name."""
-    return _named(open_tables(spark, tables_dir), request, "keep")
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return _named(tables, request, "keep")
 
 
 def run_name_length_check(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:

@@ -46,6 +46,7 @@ def test_request_with_most_to_do(spark, folder):
 # Job and its number of rows.
 CASES = {
     "append_extension": (jobs.run_append_extension, 2),
+    "append_extension_keep": (jobs.run_append_extension_keep, 2),
 }
 
 
