@@ -417,9 +417,10 @@ def run_storage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return audits.storage_reconciliation(tables.files, tables.blobs)
 
 
-def run_catalog_as_of_job(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_catalog_as_of_job(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The workspace's catalog right after the request's job, rebuilt from the history of all its jobs."""
     tables, area = _run(spark, tables_dir, "catalog-as-of-job")
+    request = request or default_request(tables)
     kept = history.repair_in_order(tables, request.workspace_id, area, EXTENDED_SIGNATURES)
     return history.catalog_as_of_job(tables, kept, request.workspace_id, request.job_id)
 
