@@ -161,9 +161,10 @@ def run_reject_report(spark: SparkSession, tables_dir: str, request: RepairReque
     return write_snapshot(reject_report(plan), area.path("rejects"), inputs=tables.input_paths())
 
 
-def run_catalog_audit(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_catalog_audit(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """Old and new name of every catalog file the repair renames."""
     tables, area = _run(spark, tables_dir, "catalog-audit")
+    request = request or default_request(tables)
     repaired = repair_catalog(tables, request, area).catalog
     before = tables.files.where(F.col("workspace_id") == request.workspace_id)
     return catalog_audit(before, repaired)

@@ -48,6 +48,7 @@ CASES = {
     "append_extension": (jobs.run_append_extension, 2),
     "append_extension_keep": (jobs.run_append_extension_keep, 2),
     "catalog_as_of_job": (jobs.run_catalog_as_of_job, 5),
+    "catalog_audit": (jobs.run_catalog_audit, 2),
 }
 
 
