@@ -539,10 +539,11 @@ def run_repair_until_done(
 
 
 def run_batch_plan(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST, n: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None, n: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """The batch number in which each pending file of the resumed job would be repaired."""
     tables, area = _run(spark, tables_dir, "batch-plan")
+    request = request or default_request(tables)
     return batches.batch_plan(tables, request, area, n)
 
 

@@ -47,6 +47,7 @@ def test_request_with_most_to_do(spark, folder):
 CASES = {
     "append_extension": (jobs.run_append_extension, 2),
     "append_extension_keep": (jobs.run_append_extension_keep, 2),
+    "batch_plan": (jobs.run_batch_plan, 3),
     "catalog_as_of_job": (jobs.run_catalog_as_of_job, 5),
     "catalog_audit": (jobs.run_catalog_audit, 2),
 }
