@@ -178,10 +178,11 @@ def run_unknown_header_profile(
     return unknown_header_profile(_written_plan(tables, area, request))
 
 
-def run_catalog_write(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_catalog_write(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The whole catalog, repaired in the request's workspace, written as a new snapshot
     laid out by workspace and read back."""
     tables, area = _run(spark, tables_dir, "catalog-write")
+    request = request or default_request(tables)
     plan = _written_plan(tables, area, request)
     return write_snapshot(
         many.all_workspace_catalog(tables.files, plan), area.path("catalog"), ["workspace_id"],

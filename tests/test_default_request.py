@@ -50,6 +50,7 @@ CASES = {
     "batch_plan": (jobs.run_batch_plan, 3),
     "catalog_as_of_job": (jobs.run_catalog_as_of_job, 5),
     "catalog_audit": (jobs.run_catalog_audit, 2),
+    "catalog_write": (jobs.run_catalog_write, 5),
 }
 
 
