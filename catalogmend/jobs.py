@@ -193,16 +193,20 @@ def run_catalog_write(spark: SparkSession, tables_dir: str, request: RepairReque
 # --- building blocks --------------------------------------------------------------
 
 
-def run_catalog_scan(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_catalog_scan(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """Catalog rows of the request's workspace, repair columns, as stored."""
-    return catalog_scan(open_tables(spark, tables_dir).files, request.workspace_id)
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return catalog_scan(tables.files, request.workspace_id)
 
 
 def run_saved_search_scope(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None
 ) -> DataFrame:
     """Documents the request's saved search selects."""
-    return _scope(open_tables(spark, tables_dir), request)
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return _scope(tables, request)
 
 
 def run_blob_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,30 +246,36 @@ def run_filter_by_status(spark: SparkSession, tables_dir: str, status: int = PEN
     return filter_by_status(open_tables(spark, tables_dir).worklist, status)
 
 
-def run_project_worklist(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_project_worklist(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """Dotless image files of the workspace as pending work-list rows of the job."""
-    files = open_tables(spark, tables_dir).files
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    files = tables.files
     picked = dotless_files(files, request.workspace_id, IMAGE_FILE_TYPES)
     return project_worklist(picked, request.job_id).distinct()
 
 
-def run_exclude_listed(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_exclude_listed(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """Projected work-list rows minus files already on the job's list in any status."""
     tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
     rows = run_project_worklist(spark, tables_dir, request)
     return exclude_listed(rows, tables.worklist, request.workspace_id, request.job_id)
 
 
-def run_scope_semi_join(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_scope_semi_join(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """Catalog files of the workspace whose document is in the search's scope, one per file."""
     tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
     files = tables.files.where(F.col("workspace_id") == request.workspace_id)
     return dedupe_catalog(scope_semi_join(files, _scope(tables, request)))
 
 
-def run_find_candidates(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_find_candidates(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The job's new candidates: in scope, image type, no dot, not yet listed."""
-    return _candidates(open_tables(spark, tables_dir), request)
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return _candidates(tables, request)
 
 
 def run_find_candidates_all_types(
@@ -462,18 +472,21 @@ def run_repair_many_batched(spark: SparkSession, tables_dir: str, n: int = DEFAU
 # --- work lists -------------------------------------------------------------------
 
 
-def run_worklist_append(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_worklist_append(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The work list with the job's new candidates appended at status 0, as a new snapshot."""
     tables, area = _run(spark, tables_dir, "worklist-append")
+    request = request or default_request(tables)
     appended = tables.worklist.unionByName(_candidates(tables, request))
     return write_snapshot(appended, area.path("worklist"), inputs=tables.input_paths())
 
 
 def run_next_batch(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST, n: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None, n: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """The job's n pending files with the lowest file ids."""
-    return next_batch(open_tables(spark, tables_dir).worklist, request.workspace_id, request.job_id, n)
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return next_batch(tables.worklist, request.workspace_id, request.job_id, n)
 
 
 def run_next_batch_per_job(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -482,21 +495,25 @@ def run_next_batch_per_job(spark: SparkSession, tables_dir: str, n: int = DEFAUL
 
 
 def run_mark_batch(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST, n: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None, n: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """The job's rows with its next batch marked as taken (status 1)."""
-    return mark_batch(open_tables(spark, tables_dir).worklist, request.workspace_id, request.job_id, n)
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return mark_batch(tables.worklist, request.workspace_id, request.job_id, n)
 
 
-def run_stage_results(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_stage_results(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The job's rows with status-1 outcomes staged (3) or parked (5)."""
     tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
     return stage_results(tables.worklist, tables.blobs, request.workspace_id, request.job_id)
 
 
-def run_apply_renames(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_apply_renames(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The whole catalog with the job's staged names applied, as a new snapshot."""
     tables, area = _run(spark, tables_dir, "apply-renames")
+    request = request or default_request(tables)
     applied = apply_renames(tables.files, tables.worklist, request.workspace_id, request.job_id)
     return write_snapshot(applied, area.path("catalog"), ["workspace_id"], tables.input_paths())
 
@@ -517,9 +534,10 @@ def run_worklist_status_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return worklist_status_counts(open_tables(spark, tables_dir).worklist)
 
 
-def run_recover_worklist(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_recover_worklist(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The interrupted job's cleaned list, after its staged names were written to the catalog."""
     tables, area = _run(spark, tables_dir, "recover-worklist")
+    request = request or default_request(tables)
     return batches.recover_worklist(tables, request, area).job_list
 
 

@@ -51,6 +51,8 @@ CASES = {
     "catalog_as_of_job": (jobs.run_catalog_as_of_job, 5),
     "catalog_audit": (jobs.run_catalog_audit, 2),
     "catalog_write": (jobs.run_catalog_write, 5),
+    "find_candidates": (jobs.run_find_candidates, 2),
+    "next_batch": (jobs.run_next_batch, 1),
 }
 
 
