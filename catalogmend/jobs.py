@@ -279,10 +279,12 @@ def run_find_candidates(spark: SparkSession, tables_dir: str, request: RepairReq
 
 
 def run_find_candidates_all_types(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None
 ) -> DataFrame:
     """As run_find_candidates for every file type."""
-    return _candidates(open_tables(spark, tables_dir), request, file_types=None)
+    tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
+    return _candidates(tables, request, file_types=None)
 
 
 def run_header_scan(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:

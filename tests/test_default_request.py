@@ -52,6 +52,7 @@ CASES = {
     "catalog_audit": (jobs.run_catalog_audit, 2),
     "catalog_write": (jobs.run_catalog_write, 5),
     "find_candidates": (jobs.run_find_candidates, 2),
+    "find_candidates_all_types": (jobs.run_find_candidates_all_types, 3),
     "next_batch": (jobs.run_next_batch, 1),
 }
 
