@@ -287,9 +287,10 @@ def run_find_candidates_all_types(
     return _candidates(tables, request, file_types=None)
 
 
-def run_header_scan(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_header_scan(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The job's candidates with the first 8 bytes of their stored file."""
     tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
     return attach_headers(_candidates(tables, request), tables.blobs).select(
         "workspace_id", "job_id", "file_id", "filename", "location", "header"
     )

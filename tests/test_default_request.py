@@ -53,6 +53,7 @@ CASES = {
     "catalog_write": (jobs.run_catalog_write, 5),
     "find_candidates": (jobs.run_find_candidates, 2),
     "find_candidates_all_types": (jobs.run_find_candidates_all_types, 3),
+    "header_scan": (jobs.run_header_scan, 2),
     "next_batch": (jobs.run_next_batch, 1),
 }
 
