@@ -321,9 +321,10 @@ def run_append_extension_keep(
     return _named(tables, request, "keep")
 
 
-def run_name_length_check(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_name_length_check(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """UTF-16 length of each readable candidate's new name against the 200-unit limit."""
     tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
     planned = plan_columns(attach_headers(_candidates(tables, request), tables.blobs))
     return name_length_check(planned)
 

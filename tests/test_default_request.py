@@ -54,6 +54,7 @@ CASES = {
     "find_candidates": (jobs.run_find_candidates, 2),
     "find_candidates_all_types": (jobs.run_find_candidates_all_types, 3),
     "header_scan": (jobs.run_header_scan, 2),
+    "name_length_check": (jobs.run_name_length_check, 1),
     "next_batch": (jobs.run_next_batch, 1),
 }
 
