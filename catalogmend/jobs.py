@@ -602,12 +602,13 @@ def run_candidate_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_outcome_share_estimate(
     spark: SparkSession,
     tables_dir: str,
-    request: RepairRequest = DEFAULT_REQUEST,
+    request: RepairRequest | None = None,
     fraction: float = DRY_RUN_FRACTION,
     seed: int = DRY_RUN_SEED,
 ) -> DataFrame:
     """Dry run: outcome counts estimated from the headers of a sampled fraction of candidates."""
     tables = open_tables(spark, tables_dir)
+    request = request or default_request(tables)
     cands = find_candidates(tables.files, _scope(tables, request), None, request.workspace_id, request.job_id)
     sampled = estimates.hash_sample(cands, fraction, seed, CATALOG_KEY)
     planned = plan_columns(attach_headers(sampled, tables.blobs))

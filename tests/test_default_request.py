@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -56,6 +57,7 @@ CASES = {
     "header_scan": (jobs.run_header_scan, 2),
     "name_length_check": (jobs.run_name_length_check, 1),
     "next_batch": (jobs.run_next_batch, 1),
+    "outcome_share_estimate": (partial(jobs.run_outcome_share_estimate, fraction=1.0), 3),
 }
 
 
