@@ -151,12 +151,13 @@ def run_repair_catalog_all_types(
     return repair_catalog(tables, request, area, file_types=None).catalog
 
 
-def run_reject_report(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_reject_report(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """Candidates that cannot be repaired (unreadable, name_too_long), with the reason.
 
     Derived from the written plan and written as their own output; no catalog is written.
     """
     tables, area = _run(spark, tables_dir, "reject-report")
+    request = request or default_request(tables)
     plan = _written_plan(tables, area, request)
     return write_snapshot(reject_report(plan), area.path("rejects"), inputs=tables.input_paths())
 

@@ -58,6 +58,7 @@ CASES = {
     "name_length_check": (jobs.run_name_length_check, 1),
     "next_batch": (jobs.run_next_batch, 1),
     "outcome_share_estimate": (partial(jobs.run_outcome_share_estimate, fraction=1.0), 3),
+    "reject_report": (jobs.run_reject_report, 1),
 }
 
 
