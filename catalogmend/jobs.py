@@ -131,9 +131,10 @@ def _written_plan(tables: CatalogTables, area: RunArea, request: RepairRequest,
 # --- plans and one-pass repairs ---------------------------------------------------
 
 
-def run_rename_plan(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_rename_plan(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """One row per candidate of the request: header, extension, new name and outcome."""
     tables, area = _run(spark, tables_dir, "rename-plan")
+    request = request or default_request(tables)
     return _written_plan(tables, area, request)
 
 
@@ -172,10 +173,11 @@ def run_catalog_audit(spark: SparkSession, tables_dir: str, request: RepairReque
 
 
 def run_unknown_header_profile(
-    spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST
+    spark: SparkSession, tables_dir: str, request: RepairRequest | None = None
 ) -> DataFrame:
     """Unknown-format candidates per leading 4 bytes of their header."""
     tables, area = _run(spark, tables_dir, "unknown-profile")
+    request = request or default_request(tables)
     return unknown_header_profile(_written_plan(tables, area, request))
 
 

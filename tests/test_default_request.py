@@ -59,6 +59,7 @@ CASES = {
     "next_batch": (jobs.run_next_batch, 1),
     "outcome_share_estimate": (partial(jobs.run_outcome_share_estimate, fraction=1.0), 3),
     "reject_report": (jobs.run_reject_report, 1),
+    "rename_plan": (jobs.run_rename_plan, 3),
 }
 
 
