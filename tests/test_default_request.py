@@ -60,6 +60,7 @@ CASES = {
     "outcome_share_estimate": (partial(jobs.run_outcome_share_estimate, fraction=1.0), 3),
     "reject_report": (jobs.run_reject_report, 1),
     "rename_plan": (jobs.run_rename_plan, 3),
+    "repair_batch": (jobs.run_repair_batch, 1),
 }
 
 
