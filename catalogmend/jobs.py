@@ -138,9 +138,10 @@ def run_rename_plan(spark: SparkSession, tables_dir: str, request: RepairRequest
     return _written_plan(tables, area, request)
 
 
-def run_repair_catalog(spark: SparkSession, tables_dir: str, request: RepairRequest = DEFAULT_REQUEST) -> DataFrame:
+def run_repair_catalog(spark: SparkSession, tables_dir: str, request: RepairRequest | None = None) -> DataFrame:
     """The workspace catalog with repaired names; plan, rejects and counts are written too."""
     tables, area = _run(spark, tables_dir, "repair-catalog")
+    request = request or default_request(tables)
     return repair_catalog(tables, request, area).catalog
 
 

@@ -61,6 +61,7 @@ CASES = {
     "reject_report": (jobs.run_reject_report, 1),
     "rename_plan": (jobs.run_rename_plan, 3),
     "repair_batch": (jobs.run_repair_batch, 1),
+    "repair_catalog": (jobs.run_repair_catalog, 5),
 }
 
 
