@@ -62,6 +62,7 @@ CASES = {
     "rename_plan": (jobs.run_rename_plan, 3),
     "repair_batch": (jobs.run_repair_batch, 1),
     "repair_catalog": (jobs.run_repair_catalog, 5),
+    "repair_catalog_all_types": (jobs.run_repair_catalog_all_types, 5),
 }
 
 
