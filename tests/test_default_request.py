@@ -63,6 +63,7 @@ CASES = {
     "repair_batch": (jobs.run_repair_batch, 1),
     "repair_catalog": (jobs.run_repair_catalog, 5),
     "repair_catalog_all_types": (jobs.run_repair_catalog_all_types, 5),
+    "repair_until_done": (jobs.run_repair_until_done, 5),
 }
 
 
