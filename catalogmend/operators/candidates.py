@@ -47,6 +47,18 @@ def dedupe_catalog(files: DataFrame) -> DataFrame:
     return files.distinct()
 
 
+def dedupe_by_key(files: DataFrame) -> DataFrame:
+    """The rows of ``dedupe_catalog``, placed by their key: a join by key does not shuffle them again.
+
+    Copies collapse map-side here too. A catalog is much larger than the names that change, so
+    moving its rows once instead of twice saves most of what such a join shuffles.
+    """
+    others = [c for c in files.columns if c not in CATALOG_KEY]
+    contents = files.groupBy(*CATALOG_KEY).agg(F.collect_set(F.struct(*others)).alias("_contents"))
+    rows = contents.select(*CATALOG_KEY, F.explode("_contents").alias("_content"))
+    return rows.select(*(c if c in CATALOG_KEY else F.col("_content")[c].alias(c) for c in files.columns))
+
+
 def project_worklist(files: DataFrame, job_id: int) -> DataFrame:
     """Catalog rows as pending work-list rows of a job."""
     return files.select(

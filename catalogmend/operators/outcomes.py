@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogmend.functions import DEFAULT_SIGNATURES, append_extension, detect_format, header_hex, outcome
-from catalogmend.operators.candidates import dedupe_catalog
+from catalogmend.operators.candidates import dedupe_by_key
 from catalogmend.schemas import CATALOG_KEY, MAX_NAME_LENGTH, REJECT_OUTCOMES
 
 
@@ -60,4 +60,4 @@ def apply_plan(files: DataFrame, plan: DataFrame) -> DataFrame:
     Copies of a row collapse where they lie before anything is shuffled, so a row with very many
     copies is no load for the task that joins it.
     """
-    return rename_files(dedupe_catalog(files), plan)
+    return rename_files(dedupe_by_key(files), plan)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from catalogmend.functions import DEFAULT_SIGNATURES
 from catalogmend.operators.candidates import dedupe_catalog, dotless_files
 from catalogmend.operators.headers import attach_headers
-from catalogmend.operators.outcomes import plan_columns, rename_files
+from catalogmend.operators.outcomes import apply_plan, plan_columns
 from catalogmend.operators.scope import (
     RunnableRequest,
     collect_runnable,
@@ -102,10 +102,9 @@ class ManyResult:
 def all_workspace_catalog(files: DataFrame, plan: DataFrame) -> DataFrame:
     """The catalog of all workspaces with the plan's names, one row per file.
 
-    Copies of a row collapse before the first shuffle. The last one is by key ranges, which keeps
-    each write task to a few workspace folders.
+    Its rows are shuffled once. Each task that writes them has a part of every workspace.
     """
-    return rename_files(dedupe_catalog(files), plan).repartitionByRange(*CATALOG_KEY)
+    return apply_plan(files, plan)
 
 
 def repair_many(

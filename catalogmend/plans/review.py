@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogmend.operators.candidates import dedupe_catalog
+from catalogmend.operators.candidates import dedupe_by_key
 from catalogmend.operators.scope import collect_runnable
 from catalogmend.plans.many import all_workspace_catalog, build_many_plan
 from catalogmend.plans.rename import PLAN_COLUMNS
@@ -58,7 +58,7 @@ def apply_reviewed_plan(files: DataFrame, plan: DataFrame, area: RunArea, inputs
 
     ``catalog`` is the catalog of all workspaces afterwards. Applying the plan to it changes nothing.
     """
-    current = dedupe_catalog(files.select(*CATALOG_KEY, F.struct("filename", "location").alias("now")))
+    current = dedupe_by_key(files.select(*CATALOG_KEY, F.struct("filename", "location").alias("now")))
     same = F.col("now.filename").eqNullSafe(F.col("filename")) & F.col("now.location").eqNullSafe(F.col("location"))
     result = (
         F.when(F.col("now").isNull(), "gone")

@@ -6,7 +6,9 @@ import pytest
 from table_compare import SMALL
 
 from catalogmend import jobs
+from catalogmend.operators.candidates import dedupe_by_key
 from catalogmend.operators.outcomes import apply_plan
+from catalogmend.plans.many import all_workspace_catalog
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -61,3 +63,18 @@ def test_copies_of_catalog_rows_collapse_before_the_shuffle(spark):
     scan = next(n for n, line in enumerate(lines) if "file_catalog" in line)
     above = [line for line in lines[:scan] if "HashAggregate" in line or "Exchange hash" in line]
     assert "HashAggregate" in above[-1]
+
+
+def test_catalog_rows_are_shuffled_once_for_a_snapshot(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = jobs.open_tables(spark, SMALL)
+    plan = spark.range(5).selectExpr("INT(id) workspace_id", "id file_id", "'a.jpg' new_filename")
+    lines = executed_plan(all_workspace_catalog(tables.files, plan)).splitlines()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len([line for line in lines if "Exchange" in line]) == 2, lines  # the catalog and the new names
+
+
+def test_rows_placed_by_key_are_the_distinct_rows(spark):
+    rows = [(1, 1, "a", None), (1, 1, "a", None), (1, 1, None, None), (1, None, "b", 2), (1, None, "b", 2), (2, 1, "a", 3)]
+    files = spark.createDataFrame(rows, "workspace_id int, file_id long, filename string, file_size long")
+    assert sorted(map(str, dedupe_by_key(files).collect())) == sorted(map(str, files.distinct().collect()))
