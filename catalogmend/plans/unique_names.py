@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogmend.functions import utf16_units
-from catalogmend.operators.candidates import dedupe_catalog
+from catalogmend.operators.candidates import dedupe_by_key
 from catalogmend.operators.ranking import rank_within
 from catalogmend.schemas import CATALOG_KEY, DOCUMENT_KEY, MAX_NAME_LENGTH
 from catalogmend.session import materialize
@@ -46,7 +46,7 @@ def unique_names(files: DataFrame, plan: DataFrame, max_name_length: int = MAX_N
     make no name kept or planned in the document. A name that gets too long is dropped with
     outcome ``name_too_long``, and its number stays used. ``plan`` has one row per file.
     """
-    owners = dedupe_catalog(files.select(*CATALOG_KEY, "document_id", "filename"))
+    owners = dedupe_by_key(files.select(*CATALOG_KEY, "document_id", "filename"))
     planned = materialize(plan.join(owners.select(*CATALOG_KEY, "document_id"), CATALOG_KEY))
     renamed = planned.where(F.col("new_filename").isNotNull())
     kept = owners.join(renamed, CATALOG_KEY, "left_anti").where(F.col("filename").isNotNull()).select(*DOCUMENT_KEY, F.col("filename").alias("reserved")).distinct()
