@@ -69,6 +69,18 @@ def test_plan_does_not_grow_with_searches(spark):
     assert sizes[0] == sizes[1]
 
 
+def test_matches_of_one_group_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search_index, "DOCUMENTS_PER_SLICE", 50)
+    documents = spark.range(1000).select(F.lit(1).alias("workspace_id"), F.col("id").alias("document_id"), F.lit("en").alias("lang"), F.col("id").alias("n_pages"))
+    more = spark.createDataFrame([(2, 5, "en", 7), (None, 6, "en", 7), (1, None, "en", 0)], "workspace_id int, document_id long, lang string, n_pages long")
+    documents = documents.unionAll(more)
+    predicate = F.format_string("lang = 'en' AND n_pages >= %d", "id")
+    searches = spark.range(100).select(F.lit(1).alias("workspace_id"), F.col("id").alias("search_id"), predicate.alias("predicate"))
+    found = matching_searches(documents, searches).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == sum(min(n + 1, 100) for n in range(1000)) + 1
+    assert max(r["count"] for r in found) <= 1000 * 100 / 3
+
+
 def test_coverage_counts_documents_without_searches(spark):
     documents = jobs.open_tables(spark, ODD).documents
     searches = spark.createDataFrame([(w, n, "n_pages > 3") for n, w in enumerate([1] + [r[0] for r in documents.select("workspace_id").distinct().collect()] * 2)], "workspace_id int, search_id int, predicate string")
