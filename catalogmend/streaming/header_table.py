@@ -1,12 +1,14 @@
-"""First bytes of stored files, kept in buckets of locations, so that streams read few of them.
+"""First bytes of stored files, kept by location, so that streams read few of them and move none.
 
 A stream needs the first bytes of the files behind each micro-batch. The table of stored files
 is large and read in full by a join; this table holds eight bytes a file in one folder for each
-bucket, and a micro-batch opens only the folders of its own locations.
+bucket, and a micro-batch opens only the folders of its own locations. Spark knows that the rows
+are placed by location, so a join brings the micro-batch to them and does not shuffle them again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,26 +27,43 @@ def kept_headers(tables: CatalogTables, root: str) -> HeaderTable | None:
 
 @dataclass
 class HeaderTable:
-    """Kept first bytes under ``folder``: ``location, content``; ``content`` is cut to eight bytes."""
+    """Kept first bytes under ``folder``: ``location, content``; ``content`` is cut to eight bytes.
+
+    The session's catalog lists it as an external table, since only a table can tell Spark how its
+    rows are placed. A new session lists it anew; dropping it there leaves the files.
+    """
 
     spark: SparkSession
     folder: str
     buckets: int = 64
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("location"), F.lit(self.buckets)).cast("int")
+        # As Spark places rows in buckets, so that each folder holds one bucket.
+        return F.pmod(F.hash("location"), F.lit(self.buckets)).cast("int")
+
+    def _table(self) -> str:
+        """The table's name in the session's catalog, where it is listed if it was not."""
+        # The number of buckets is part of the path: files placed for another number would join wrongly.
+        folder = f"{self.folder}/placed-{self.buckets}"
+        name = f"kept_headers_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(name):
+            path = folder.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({SCHEMA}) USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (bucket) "
+                f"CLUSTERED BY (location) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            )
+            if _path_exists(self.spark, folder):
+                self.spark.catalog.recoverPartitions(name)
+        return name
 
     def rows(self) -> DataFrame:
-        if not _path_exists(self.spark, self.folder):
-            return self.spark.createDataFrame([], SCHEMA)
-        return self.spark.read.schema(SCHEMA).parquet(self.folder)
+        return self.spark.table(self._table())
 
     def extend(self, blobs: DataFrame) -> HeaderTable:
         """Add the stored files that the table lacks; those it has are neither changed nor written again."""
-        heads = blob_headers(blobs).toDF("location", "content").withColumn("bucket", self._bucket())
-        if _path_exists(self.spark, self.folder):
-            heads = heads.join(self.rows().select("bucket", "location"), ["bucket", "location"], "left_anti")
-        heads.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.folder)
+        heads = blob_headers(blobs).toDF("location", "content").repartition(self.buckets, "location")
+        lacking = heads.join(self.rows().select("location"), "location", "left_anti")
+        lacking.select("location", "content", self._bucket().alias("bucket")).write.insertInto(self._table())
         return self
 
     def covering(self, rows: DataFrame) -> DataFrame:

@@ -123,3 +123,17 @@ def test_header_table_reads_only_the_buckets_it_needs(spark, scratch_dir):
     near = table.covering(rows)
     assert [bytes(r["content"]) for r in near.where("location = 'vol/7'").collect()] == [b"content "]
     assert near.count() < 60 and "PartitionFilters: [bucket" in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_joins_do_not_shuffle_the_kept_headers(spark, scratch_dir):
+    """Also when another session wrote them, whose catalog is gone."""
+    blobs = spark.range(300).selectExpr("concat('vol/', id) location", "encode(concat('content of ', id), 'utf-8') content")
+    folder = os.path.join(scratch_dir, "it's kept")
+    first = HeaderTable(spark, folder).extend(blobs.where("id < 200"))
+    spark.sql(f"DROP TABLE {first._table()}")
+    table = HeaderTable(spark, folder).extend(blobs)
+    assert table.rows().count() == 300
+    rows = blobs.where("id % 3 = 0").select("location")
+    joined = rows.join(table.covering(rows).hint("merge"), "location")
+    assert joined.where("content = encode('content ', 'utf-8')").count() == 100
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
